@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) that states what some operators return.
+
+Each statement runs over views named after the tables and computes its
+result by a different method from the Spark operator (for example by
+exploding intervals into frames), so tests can compare the two.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def _load(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+FRAME_CONFUSION = _load("frame_confusion")
