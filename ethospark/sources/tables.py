@@ -164,25 +164,28 @@ def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 LEGACY_COLUMNS = ["source_file", "video_id", "frame", "agent_id", "target_id", "behavior"]
 
 
-def legacy_validity(legacy: DataFrame) -> DataFrame:
-    """Legacy rows with the standard columns and a ``valid`` flag.
-
-    Valid rows have an all-digit video (after trimming) and a finite numeric
-    frame, which is rounded down.
-    """
+def legacy_row_valid() -> F.Column:
+    """A legacy row is valid with an all-digit video and a finite numeric frame."""
     video = F.trim(F.col("video"))
     frame_num = F.col("Frame").try_cast("double")
     finite = frame_num.isNotNull() & ~F.isnan(frame_num) & (F.abs(frame_num) < F.lit(9.0e18))
-    valid = video.rlike(r"^[0-9]+$") & finite
-    valid = F.coalesce(valid, F.lit(False))
+    return F.coalesce(video.rlike(r"^[0-9]+$") & video.try_cast("bigint").isNotNull() & finite, F.lit(False))
+
+
+def legacy_validity(legacy: DataFrame) -> DataFrame:
+    """Legacy rows in the standard columns with a ``valid`` flag.
+
+    The frame of a valid row is its number rounded down.
+    """
+    valid = legacy_row_valid()
     return legacy.select(
         "source_file",
-        F.when(valid, video.try_cast("bigint")).alias("video_id"),
-        F.when(valid, F.floor(frame_num)).cast("bigint").alias("frame"),
+        F.when(valid, F.trim(F.col("video")).try_cast("bigint")).alias("video_id"),
+        F.when(valid, F.floor(F.col("Frame").try_cast("double"))).cast("bigint").alias("frame"),
         mouse_number(F.col("agent")).alias("agent_id"),
         mouse_number(F.col("target")).alias("target_id"),
         F.col("Behaviour").alias("behavior"),
-        (valid & video.try_cast("bigint").isNotNull()).alias("valid"),
+        valid.alias("valid"),
         "file_mtime",
     )
 
