@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ethospark.operators.scan import with_previous, with_running_max
+from ethospark.sources.storage import checkpointed
 
 PAIR = ["video_id", "agent_id", "target_id"]
 BOUT_KEY = PAIR + ["action", "start_frame"]
@@ -52,31 +53,6 @@ def split_long_bouts(bouts: DataFrame, max_len: int = 200) -> DataFrame:
     )
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the cluster's checkpoint folder, cutting lineage.
-
-    Uses ``spark.checkpoint.dir`` from the session; only when it is unset is
-    a local scratch folder configured (single-machine use).
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="ethospark-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
-
-
 def number_rows(df: DataFrame, order: list[str], name: str = "row_id") -> DataFrame:
     """Dense 0-based ``name`` in ``order``, computed without a single-task window.
 
