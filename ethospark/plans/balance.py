@@ -45,9 +45,11 @@ def smote_plan(spark: SparkSession, data_dir: str, ratio: float = 0.3) -> DataFr
 
 def ordered_split(spark: SparkSession, data_dir: str, val_fraction: float = 0.2) -> DataFrame:
     """First 80 percent of rows in key order train, the rest validate."""
-    feats = _train(spark, data_dir).select(
+    from ethospark.sources.storage import checkpointed
+
+    feats = checkpointed(_train(spark, data_dir).select(
         "video_id", "frame", "agent_id", "target_id", "class_id", "frame_position", "features"
-    )
+    ))
     return BL.ordered_split(feats, val_fraction)
 
 
@@ -76,3 +78,50 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 10000, seed: int =
 def jitter_features(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Training feature vectors with seeded noise and scaling."""
     return BL.jitter_features(_train(spark, data_dir), seed)
+
+
+def class_neighbors(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Nearest same-class neighbours of every distinct training vector."""
+    from ethospark.operators.neighbors import class_neighbors as neighbors
+
+    feats = _train(spark, data_dir).select("video_id", "frame", "agent_id", "target_id", "class_id", "features")
+    return neighbors(feats, k)
+
+
+def training_split(spark: SparkSession, data_dir: str, val_fraction: float = 0.2) -> DataFrame:
+    """The ordered train/validation split, materialised in the checkpoint folder."""
+    from ethospark.sources.storage import checkpointed
+
+    return checkpointed(ordered_split(spark, data_dir, val_fraction))
+
+
+def smote_rows(spark: SparkSession, data_dir: str, k: int = 3, ratio: float = 0.3, seed: int = 42,
+               split: DataFrame | None = None):
+    """(rows, report) of SMOTE over the train split."""
+    from ethospark.operators.oversample import smote as oversample
+
+    split = split if split is not None else training_split(spark, data_dir)
+    train = split.where("split = 'train'").drop("split", "frame_position")
+    plan = BL.smote_plan(train, ratio)
+    return oversample(train, plan, k, seed)
+
+
+def smote(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3,
+          ratio: float = 0.3, seed: int = 42) -> DataFrame:
+    """Training rows plus synthetic rows of rare classes.
+
+    With ``out_dir`` writes the classes whose quota cannot be met.
+    """
+    from ethospark.plans.io import write_json
+
+    rows, report = smote_rows(spark, data_dir, k, ratio, seed)
+    if out_dir is not None:
+        write_json(report.coalesce(1), f"{out_dir}/smote_unmet")
+    return rows
+
+
+def synthetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, all-zero and extreme counts of synthetic vectors per class."""
+    from ethospark.operators.oversample import synthetic_audit as audit
+
+    return audit(smote_rows(spark, data_dir)[0])
