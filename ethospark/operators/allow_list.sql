@@ -11,11 +11,11 @@ SELECT DISTINCT
 FROM (
     SELECT video_id, unnest(CAST(behaviors_labeled AS JSON)::VARCHAR[]) AS entry
     FROM videos
-    WHERE behaviors_labeled IS NOT NULL
-      AND json_valid(behaviors_labeled)
-      AND json_type(CAST(behaviors_labeled AS JSON)) = 'ARRAY'
-      AND list_bool_and(list_transform(
-            json_extract(behaviors_labeled, '$[*]'), lambda x: json_type(x) = 'VARCHAR'))
-      IS NOT FALSE
+    WHERE CASE WHEN behaviors_labeled IS NOT NULL AND json_valid(behaviors_labeled)
+               THEN json_type(CAST(behaviors_labeled AS JSON)) = 'ARRAY'
+                    AND list_bool_and(list_transform(
+                          json_extract(behaviors_labeled, '$[*]'), lambda x: json_type(x) = 'VARCHAR'))
+                    IS NOT FALSE
+               ELSE false END
 )
 WHERE regexp_matches(entry, '^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$')

@@ -1,40 +1,11 @@
 -- Frame confusion counts by exploding every interval into its frames.
 -- Tables: annotations, predictions, videos.
-WITH allow AS (
-    SELECT video_id, entry
-    FROM (
-        SELECT video_id, unnest(CAST(behaviors_labeled AS JSON)::VARCHAR[]) AS entry
-        FROM videos
-        WHERE behaviors_labeled IS NOT NULL
-          AND json_valid(behaviors_labeled)
-          AND json_type(CAST(behaviors_labeled AS JSON)) = 'ARRAY'
-          AND list_bool_and(list_transform(
-                json_extract(behaviors_labeled, '$[*]'), lambda x: json_type(x) = 'VARCHAR'))
-          IS NOT FALSE
-    )
-),
-allowed AS (
-    SELECT DISTINCT
-        video_id,
-        TRY_CAST(regexp_extract(entry, '^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$', 1) AS INTEGER) AS agent_id,
-        CASE WHEN regexp_extract(entry, '^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$', 3) = 'self'
-             THEN TRY_CAST(regexp_extract(entry, '^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$', 1) AS INTEGER)
-             ELSE TRY_CAST(regexp_extract(entry, '^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$', 2) AS INTEGER) END AS target_id,
-        regexp_extract(entry, '^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$', 4) AS action
-    FROM allow
-    WHERE regexp_matches(entry, '^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$')
-),
+WITH allowed AS ({allow_list}),
 truth AS (
     SELECT a.video_id, v.lab_id, a.agent_id, a.target_id, a.action, a.start_frame, a.stop_frame
     FROM annotations a JOIN videos v ON a.video_id = v.video_id
 ),
-preds AS (
-    SELECT run_id, video_id,
-        TRY_CAST(NULLIF(regexp_extract(agent_id, '^\s*(?i:mouse)?([0-9]+)\s*$', 1), '') AS INTEGER) AS agent_id,
-        TRY_CAST(NULLIF(regexp_extract(target_id, '^\s*(?i:mouse)?([0-9]+)\s*$', 1), '') AS INTEGER) AS target_id,
-        action, start_frame, stop_frame
-    FROM predictions
-),
+preds AS ({conform_intervals}),
 kept AS (
     SELECT p.*, v.lab_id
     FROM preds p

@@ -2,10 +2,11 @@
 WITH ok AS (SELECT DISTINCT video_id FROM ({allow_list})),
 parsed AS (
     SELECT video_id,
-           behaviors_labeled IS NOT NULL AND json_valid(behaviors_labeled)
-           AND json_type(CAST(behaviors_labeled AS JSON)) = 'ARRAY'
-           AND list_bool_and(list_transform(json_extract(behaviors_labeled, '$[*]'),
-                                            lambda x: json_type(x) = 'VARCHAR')) IS NOT FALSE AS good
+           CASE WHEN behaviors_labeled IS NOT NULL AND json_valid(behaviors_labeled)
+                THEN json_type(CAST(behaviors_labeled AS JSON)) = 'ARRAY'
+                     AND list_bool_and(list_transform(json_extract(behaviors_labeled, '$[*]'),
+                                                      lambda x: json_type(x) = 'VARCHAR')) IS NOT FALSE
+                ELSE false END AS good
     FROM videos
 ),
 rows AS (
