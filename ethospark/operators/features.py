@@ -27,27 +27,37 @@ KIN_NAMES = [
 ]
 
 
-def _stats(values) -> list[F.Column]:
-    """mean, sample std, max, min, median of the non-null values (0 if too few)."""
-    vals = F.filter(values, lambda v: v.isNotNull())
-    n = F.size(vals)
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v)
-    mean = total / n
-    sq = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean))
-    srt = F.array_sort(vals)
-    half = (n / 2).cast("int")
-    median = F.when(
-        n % 2 == 1, F.element_at(srt, half + 1)
-    ).otherwise((F.element_at(srt, F.greatest(half, F.lit(1))) + F.element_at(srt, half + 1)) / 2)
+def _with_stats(df: DataFrame, values: str, names: list[str]) -> DataFrame:
+    """Add mean, sample std, max, min and median of the non-null elements of
+    the array column ``values`` as ``names`` (0 when there are too few).
+
+    Each intermediate is its own projection, so the array is filtered,
+    summed and sorted once per row rather than once per use.
+    """
     zero = F.lit(0.0)
+    df = df.withColumn("_v", F.filter(F.col(values), lambda v: v.isNotNull()))
+    df = df.withColumn("_n", F.size("_v")).withColumn("_srt", F.array_sort("_v")).withColumn(
+        "_mean", F.aggregate("_v", zero, lambda acc, v: acc + v) / F.col("_n")
+    )
+    df = df.withColumn(
+        "_sq", F.aggregate("_v", zero, lambda acc, v: acc + (v - F.col("_mean")) * (v - F.col("_mean")))
+    )
+    n = F.col("_n")
+    half = (n / 2).cast("int")
+    median = F.when(n % 2 == 1, F.element_at("_srt", half + 1)).otherwise(
+        (F.element_at("_srt", F.greatest(half, F.lit(1))) + F.element_at("_srt", half + 1)) / 2
+    )
     has = n > 0
-    return [
-        F.when(has, mean).otherwise(zero),
-        F.when(n > 1, F.sqrt(sq / (n - 1))).otherwise(zero),
-        F.when(has, F.array_max(vals)).otherwise(zero),
-        F.when(has, F.array_min(vals)).otherwise(zero),
+    stats = [
+        F.when(has, F.col("_mean")).otherwise(zero),
+        F.when(n > 1, F.sqrt(F.col("_sq") / (n - 1))).otherwise(zero),
+        F.when(has, F.element_at("_srt", -1)).otherwise(zero),
+        F.when(has, F.element_at("_srt", 1)).otherwise(zero),
         F.when(has, median).otherwise(zero),
     ]
+    for name, stat in zip(names, stats):
+        df = df.withColumn(name, stat)
+    return df.drop("_v", "_n", "_srt", "_mean", "_sq")
 
 
 def kinematic_features(tracks: DataFrame) -> DataFrame:
@@ -69,34 +79,32 @@ def kinematic_features(tracks: DataFrame) -> DataFrame:
         F.col("_copy.c").alias("_chunk"), F.col("_copy.core").alias("_core"),
     )
     w = Window.partitionBy("video_id", "mouse_id", "_chunk").orderBy("pos")
-    xs, ys = [], []
-    for k in range(-HALO, HALO + 1):
+
+    def shifted(c: str, k: int) -> F.Column:
         if k < 0:
-            xs.append(F.lag("x", -k).over(w))
-            ys.append(F.lag("y", -k).over(w))
-        elif k == 0:
-            xs.append(F.col("x"))
-            ys.append(F.col("y"))
-        else:
-            xs.append(F.lead("x", k).over(w))
-            ys.append(F.lead("y", k).over(w))
+            return F.lag(c, -k).over(w)
+        if k > 0:
+            return F.lead(c, k).over(w)
+        return F.col(c)
+
+    offsets = range(-HALO, HALO + 1)
     pts = spread.select(
         "video_id", "mouse_id", "frame", "x", "y", "_core",
-        *[xs[i].alias(f"_x{i}") for i in range(len(xs))],
-        *[ys[i].alias(f"_y{i}") for i in range(len(ys))],
+        *[shifted("x", k).alias(f"_x{i}") for i, k in enumerate(offsets)],
+        *[shifted("y", k).alias(f"_y{i}") for i, k in enumerate(offsets)],
     ).where("_core")
     speeds = [
-        F.sqrt(
-            (F.col(f"_x{i + 1}") - F.col(f"_x{i}")) ** 2 + (F.col(f"_y{i + 1}") - F.col(f"_y{i}")) ** 2
-        )
+        F.sqrt((F.col(f"_x{i + 1}") - F.col(f"_x{i}")) ** 2 + (F.col(f"_y{i + 1}") - F.col(f"_y{i}")) ** 2)
         for i in range(2 * HALO)
     ]
-    accels = [speeds[i + 1] - speeds[i] for i in range(2 * HALO - 1)]
-    stats = _stats(F.array(*speeds)) + _stats(F.array(*accels))
-    return pts.select(
-        "video_id", "mouse_id", "frame", "x", "y",
-        *[s.alias(name) for s, name in zip(stats, KIN_NAMES)],
+    pts = pts.select("video_id", "mouse_id", "frame", "x", "y", F.array(*speeds).alias("_speed"))
+    pts = pts.withColumn(
+        "_accel",
+        F.zip_with(F.slice("_speed", 2, 2 * HALO - 1), F.slice("_speed", 1, 2 * HALO - 1), lambda a, b: a - b),
     )
+    pts = _with_stats(pts, "_speed", KIN_NAMES[:5])
+    pts = _with_stats(pts, "_accel", KIN_NAMES[5:])
+    return pts.select("video_id", "mouse_id", "frame", "x", "y", *KIN_NAMES)
 
 
 def frame_animals(kin: DataFrame) -> DataFrame:
