@@ -110,13 +110,15 @@ def smote(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int
           ratio: float = 0.3, seed: int = 42) -> DataFrame:
     """Training rows plus synthetic rows of rare classes.
 
-    With ``out_dir`` writes the classes whose quota cannot be met.
+    Writes the classes whose quota cannot be met to ``out_dir`` (by default
+    a new folder under the checkpoint folder).
     """
     from ethospark.plans.io import write_json
+    from ethospark.sources.storage import work_folder
 
+    out_dir = out_dir or work_folder(spark, "smote")
     rows, report = smote_rows(spark, data_dir, k, ratio, seed)
-    if out_dir is not None:
-        write_json(report.coalesce(1), f"{out_dir}/smote_unmet")
+    write_json(report.coalesce(1), f"{out_dir}/smote_unmet")
     return rows
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ethospark.operators import evaluation as ev
 from ethospark.operators.intervals import filter_labeled as _filter_labeled
 from ethospark.plans.io import write_json
+from ethospark.sources.storage import checkpointed, work_folder
 from ethospark.sources.tables import read_annotations, read_predictions, read_table
 
 
@@ -90,18 +91,16 @@ def conform_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluation job: validate, score overall and by slice, and save results.
 
-    With ``out_dir`` it writes the validation report, the results as JSON
-    partitioned by run and the ten best videos of each run.  The frame
-    metric is always used; there is no fallback to event scores.
+    The validation report is written first, then the results as JSON
+    partitioned by run and the ten best videos of each run, all under
+    ``out_dir`` (by default a new folder under the checkpoint folder).  The
+    frame metric is always used; there is no fallback to event scores.
     """
+    out_dir = out_dir or work_folder(spark, "evaluation")
     ann, preds, videos = _inputs(spark, data_dir)
     report = ev.validate_intervals(ann, read_table(spark, data_dir, "predictions"), videos)
-    results = ev.evaluation_rows(ann, preds, videos)
-    if out_dir is not None:
-        write_json(report.coalesce(1), f"{out_dir}/validation")
-        failed = report.where("table_name != 'annotations' or check != 'no_metadata'").where("not passed")
-        results = results.persist()
-        write_json(results, f"{out_dir}/results", ["run_id"])
-        write_json(ev.best_videos(results), f"{out_dir}/best_videos", ["run_id"])
-        failed.unpersist()
+    write_json(report.coalesce(1), f"{out_dir}/validation")
+    results = checkpointed(ev.evaluation_rows(ann, preds, videos))
+    write_json(results, f"{out_dir}/results", ["run_id"])
+    write_json(ev.best_videos(results), f"{out_dir}/best_videos", ["run_id"])
     return results

@@ -11,7 +11,8 @@ from ethospark.operators import pose as P
 from ethospark.operators.profile import dummy_vector_rate as _dummy_rate
 from ethospark.operators.profile import feature_parity as _parity
 from ethospark.operators.profile import feature_profile as _profile
-from ethospark.plans.io import write_json, write_parquet
+from ethospark.plans.io import write_and_read_parquet, write_json
+from ethospark.sources.storage import work_folder
 from ethospark.plans.pose import tracks
 from ethospark.sources import tables as T
 
@@ -62,16 +63,18 @@ def training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def build_training_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled frames with their class id and 26-value feature vector.
 
-    With ``out_dir`` writes the table partitioned by video and a summary of
-    class counts and of label rows dropped for an unknown behaviour.
+    Writes the table partitioned by video and a summary of class counts and
+    of label rows dropped for an unknown behaviour to ``out_dir`` (by
+    default a new folder under the checkpoint folder); returns the written
+    table.
     """
+    out_dir = out_dir or work_folder(spark, "training-features")
     feats, labels = training_features(spark, data_dir)
-    if out_dir is not None:
-        write_parquet(feats, f"{out_dir}/training_features", ["video_id"])
-        summary = labels.groupBy(F.coalesce(F.col("behavior"), F.lit("")).alias("behavior"), "class_id").agg(
-            F.count(F.lit(1)).alias("n")
-        ).withColumn("dropped", F.col("class_id").isNull())
-        write_json(summary.coalesce(1), f"{out_dir}/training_summary")
+    feats = write_and_read_parquet(feats, f"{out_dir}/training_features", ["video_id"])
+    summary = labels.groupBy(F.coalesce(F.col("behavior"), F.lit("")).alias("behavior"), "class_id").agg(
+        F.count(F.lit(1)).alias("n")
+    ).withColumn("dropped", F.col("class_id").isNull())
+    write_json(summary.coalesce(1), f"{out_dir}/training_summary")
     return feats
 
 

@@ -7,78 +7,78 @@ from pyspark.sql import functions as F
 
 from ethospark.functions.ids import mouse_number
 from ethospark.functions.vocab import is_body_part
-from ethospark.plans.io import write_json, write_parquet
+from ethospark.plans.io import write_and_read_parquet, write_json, write_parquet
+from ethospark.sources.storage import work_folder
 from ethospark.sources import tables as T
 
 
 def ingest_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed video metadata with the parsed behaviour list.
 
-    With ``out_dir`` writes the conformed table and a report of videos whose
-    behaviour list does not parse.
+    Writes the conformed table and a report of videos whose behaviour list
+    does not parse to ``out_dir`` (by default a new folder under the
+    checkpoint folder) and returns the written table.
     """
-    videos = T.read_videos(spark, data_dir)
-    if out_dir is not None:
-        write_parquet(videos, f"{out_dir}/videos")
-        raw = T.read_table(spark, data_dir, "videos").select("video_id", "behaviors_labeled")
-        bad = videos.where(~F.col("labels_valid")).select("video_id").join(raw, "video_id")
-        write_json(bad.coalesce(1), f"{out_dir}/videos_unparsed")
+    out_dir = out_dir or work_folder(spark, "videos")
+    videos = write_and_read_parquet(T.read_videos(spark, data_dir), f"{out_dir}/videos")
+    raw = T.read_table(spark, data_dir, "videos").select("video_id", "behaviors_labeled")
+    bad = videos.where(~F.col("labels_valid")).select("video_id").join(raw, "video_id")
+    write_json(bad.coalesce(1), f"{out_dir}/videos_unparsed")
     return videos
 
 
 def ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pose rows with exact part names, NaN as NULL, and their input position.
 
-    With ``out_dir`` writes the pose table partitioned by video, the rows
-    with unknown part names to a quarantine table, and row counts.
+    Writes the pose table partitioned by video, the rows with unknown part
+    names to a quarantine table, and row counts, to ``out_dir`` (by default
+    a new folder under the checkpoint folder); returns the written pose table.
     """
+    out_dir = out_dir or work_folder(spark, "pose")
     pose = T.read_pose_all(spark, data_dir)
-    kept = pose.where(is_body_part(F.col("bodypart"))).select(*T.POSE_COLUMNS)
-    if out_dir is not None:
-        pose = pose.persist()
-        write_parquet(kept, f"{out_dir}/pose", ["video_id"])
-        bad = pose.where(~is_body_part(F.col("bodypart")))
-        write_parquet(bad, f"{out_dir}/pose_quarantine")
-        counts = pose.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(is_body_part(F.col("bodypart"))).alias("rows_kept"),
-            F.count_if(~is_body_part(F.col("bodypart"))).alias("rows_quarantined"),
-        )
-        write_json(counts.coalesce(1), f"{out_dir}/pose_counts")
-        pose.unpersist()
+    part_ok = F.coalesce(is_body_part(F.col("bodypart")), F.lit(False))
+    kept = write_and_read_parquet(pose.where(part_ok).select(*T.POSE_COLUMNS), f"{out_dir}/pose", ["video_id"])
+    bad = write_and_read_parquet(pose.where(~part_ok), f"{out_dir}/pose_quarantine")
+    n_kept = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
+    n_bad = bad.agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    counts = n_kept.join(n_bad, how="cross").select(
+        (F.col("rows_kept") + F.col("rows_quarantined")).alias("rows_read"), "rows_kept", "rows_quarantined"
+    )
+    write_json(counts.coalesce(1), f"{out_dir}/pose_counts")
     return kept
 
 
 def ingest_annotations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Annotation rows of known videos with the video's lab and behaviour list.
 
-    With ``out_dir`` writes the table and the count of dropped rows per
-    video without metadata.
+    Writes the table and the count of dropped rows per video without
+    metadata to ``out_dir`` (by default a new folder under the checkpoint
+    folder); returns the written table.
     """
+    out_dir = out_dir or work_folder(spark, "annotations")
     ann = T.read_annotations(spark, data_dir)
     videos = T.read_table(spark, data_dir, "videos")
-    out = T.attach_metadata(ann, videos)
-    if out_dir is not None:
-        write_parquet(out, f"{out_dir}/annotations")
-        orphans = ann.join(videos.select("video_id"), "video_id", "left_anti").groupBy("video_id").agg(
-            F.count(F.lit(1)).alias("rows_dropped")
-        )
-        write_json(orphans.coalesce(1), f"{out_dir}/annotations_without_metadata")
+    out = write_and_read_parquet(T.attach_metadata(ann, videos), f"{out_dir}/annotations")
+    orphans = ann.join(videos.select("video_id"), "video_id", "left_anti").groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("rows_dropped")
+    )
+    write_json(orphans.coalesce(1), f"{out_dir}/annotations_without_metadata")
     return out
 
 
 def migrate_legacy_frame_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Legacy frame-label rows converted to the standard shape.
 
-    With ``out_dir`` writes the valid rows as Parquet, invalid rows to a
-    quarantine table and rows read, rows valid and success rate per file.
+    Writes the valid rows as Parquet, invalid rows to a quarantine table and
+    rows read, rows valid and success rate per file to ``out_dir`` (by
+    default a new folder under the checkpoint folder); returns the written
+    frame labels.
     """
+    out_dir = out_dir or work_folder(spark, "legacy-labels")
     legacy = T.read_table(spark, data_dir, "legacy_frame_labels")
-    out = T.conform_legacy_labels(legacy)
-    if out_dir is not None:
-        write_parquet(out, f"{out_dir}/frame_labels")
-        write_parquet(legacy.where(~T.legacy_row_valid()), f"{out_dir}/frame_labels_quarantine")
-        write_json(T.legacy_file_report(legacy).coalesce(1), f"{out_dir}/frame_labels_report")
+    out = write_and_read_parquet(T.conform_legacy_labels(legacy), f"{out_dir}/frame_labels")
+    write_parquet(legacy.where(~T.legacy_row_valid()), f"{out_dir}/frame_labels_quarantine")
+    write_json(T.legacy_file_report(legacy).coalesce(1), f"{out_dir}/frame_labels_report")
     return out
 
 

@@ -21,3 +21,13 @@ def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_and_read_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table, with ``df``'s schema.
+
+    Later steps read the stored rows instead of recomputing the plan, and
+    the written table cuts the lineage.
+    """
+    write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

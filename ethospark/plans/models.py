@@ -138,8 +138,10 @@ def run_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Logits of each model are calibrated with its temperature (default 1),
     ensembled by element-wise max, decided by threshold, merged into bouts
     and cut to ``max_len``; the numbered submission is written as CSV to
-    ``out_dir/submission`` when ``out_dir`` is given.
+    ``out_dir/submission`` (by default a new folder under the checkpoint
+    folder).
     """
+    out_dir = out_dir or work_folder(spark, "inference")
     paths = _model_paths(spark, data_dir, model_dir)
     logits = checkpointed(score_candidates(candidate_features(spark, data_dir), paths))
     temps = spark.createDataFrame(
@@ -151,9 +153,8 @@ def run_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     decided = S.decide_actions(S.ensemble_scores(probs, "max"), threshold)
     bouts = B.split_long_bouts(B.frames_to_bouts(decided, gap, min_duration), max_len).drop("piece")
-    submission = B.number_rows(bouts, B.BOUT_KEY)
-    if out_dir is not None:
-        write_csv(submission.orderBy("row_id"), f"{out_dir}/submission")
+    submission = checkpointed(B.number_rows(bouts, B.BOUT_KEY))
+    write_csv(submission.orderBy("row_id"), f"{out_dir}/submission")
     return submission
 
 
@@ -205,9 +206,11 @@ def search_params(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Cross-validated search over class-weight power and regularisation.
 
     Rows of the train split get stratified folds; each parameter set is
-    scored by mean accuracy-plus-diversity over the folds.  Returns (and
-    with ``out_dir`` writes) one logged trial per parameter set.
+    scored by mean accuracy-plus-diversity over the folds.  Returns one
+    logged trial per parameter set and writes the log as JSON under
+    ``out_dir`` (by default a new folder under the checkpoint folder).
     """
+    out_dir = out_dir or work_folder(spark, "search")
     split = training_split(spark, data_dir)
     train = split.where("split = 'train'").select(*KEYS, "class_id", "features")
     folded = checkpointed(BL.stratified_folds(train, k, seed))
@@ -223,6 +226,5 @@ def search_params(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "number int, state string, value double, std_value double, params map<string,string>, "
         "is_best boolean, n_folds int",
     )
-    if out_dir is not None:
-        write_json(out.coalesce(1), f"{out_dir}/trials")
+    write_json(out.coalesce(1), f"{out_dir}/trials")
     return out

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ethospark.operators import pose as P
-from ethospark.plans.io import write_json, write_parquet
+from ethospark.plans.io import write_and_read_parquet, write_json
+from ethospark.sources.storage import work_folder
 from ethospark.sources import tables as T
 
 
@@ -24,11 +25,11 @@ def body_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gap-filled centre tracks; with ``out_dir`` written partitioned by video."""
-    out = tracks(spark, data_dir)
-    if out_dir is not None:
-        write_parquet(out, f"{out_dir}/tracks", ["video_id"])
-    return out
+    """Gap-filled centre tracks, written partitioned by video to ``out_dir``
+    (by default a new folder under the checkpoint folder); returns the
+    written table."""
+    out_dir = out_dir or work_folder(spark, "tracks")
+    return write_and_read_parquet(tracks(spark, data_dir), f"{out_dir}/tracks", ["video_id"])
 
 
 def animal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +44,12 @@ def frame_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_frame_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One label row per frame of each actively labelled interval."""
+    """One label row per frame of each actively labelled interval, written to
+    ``out_dir`` (by default a new folder under the checkpoint folder);
+    returns the written table."""
+    out_dir = out_dir or work_folder(spark, "frame-labels")
     out = P.build_frame_labels(T.read_annotations(spark, data_dir), T.read_table(spark, data_dir, "videos"))
-    if out_dir is not None:
-        write_parquet(out, f"{out_dir}/frame_labels", ["video_id"])
-    return out
+    return write_and_read_parquet(out, f"{out_dir}/frame_labels", ["video_id"])
 
 
 def tracking_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ethospark.operators import bouts as B
 from ethospark.operators import scores as S
 from ethospark.plans.io import write_csv, write_json
+from ethospark.sources.storage import checkpointed, work_folder
 from ethospark.sources.tables import read_table
 
 
@@ -41,10 +42,11 @@ def classification_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Softmax temperature per model minimising validation NLL; saved with out_dir."""
-    out = S.fit_temperature(_scores(spark, data_dir))
-    if out_dir is not None:
-        write_json(out.coalesce(1), f"{out_dir}/temperatures")
+    """Softmax temperature per model minimising validation NLL, saved as JSON
+    under ``out_dir`` (by default a new folder under the checkpoint folder)."""
+    out_dir = out_dir or work_folder(spark, "temperatures")
+    out = checkpointed(S.fit_temperature(_scores(spark, data_dir)))
+    write_json(out.coalesce(1), f"{out_dir}/temperatures")
     return out
 
 
@@ -77,8 +79,9 @@ def bouts_from_scores(spark: SparkSession, data_dir: str, threshold: float = 0.0
 
 
 def export_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bouts numbered with a dense row id; with out_dir written as CSV."""
-    out = B.number_rows(bouts_from_scores(spark, data_dir), B.BOUT_KEY)
-    if out_dir is not None:
-        write_csv(out.orderBy("row_id"), f"{out_dir}/submission")
+    """Bouts numbered with a dense row id, written as CSV with a header under
+    ``out_dir`` (by default a new folder under the checkpoint folder)."""
+    out_dir = out_dir or work_folder(spark, "submission")
+    out = checkpointed(B.number_rows(bouts_from_scores(spark, data_dir), B.BOUT_KEY))
+    write_csv(out.orderBy("row_id"), f"{out_dir}/submission")
     return out
