@@ -39,10 +39,11 @@ def ingest_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = No
     part_ok = F.coalesce(is_body_part(F.col("bodypart")), F.lit(False))
     kept = write_and_read_parquet(pose.where(part_ok).select(*T.POSE_COLUMNS), f"{out_dir}/pose", ["video_id"])
     bad = write_and_read_parquet(pose.where(~part_ok), f"{out_dir}/pose_quarantine")
-    n_kept = kept.agg(F.count(F.lit(1)).alias("rows_kept"))
-    n_bad = bad.agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    counts = n_kept.join(n_bad, how="cross").select(
-        (F.col("rows_kept") + F.col("rows_quarantined")).alias("rows_read"), "rows_kept", "rows_quarantined"
+    flags = kept.select(F.lit(True).alias("ok")).unionByName(bad.select(F.lit(False).alias("ok")))
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if("ok").alias("rows_kept"),
+        F.count_if(~F.col("ok")).alias("rows_quarantined"),
     )
     write_json(counts.coalesce(1), f"{out_dir}/pose_counts")
     return kept

@@ -187,11 +187,10 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     temps = S.fit_temperature(as_scores)
     write_json(temps.coalesce(1), f"{out_dir}/temperatures")
     acc = accuracy_by_model(validation_predictions(valid, paths))
-    counts = rows.agg(F.count(F.lit(1)).alias("n_train"))
-    history = acc.join(temps.select("model", "temperature", "nll", "nll_at_1"), "model").crossJoin(
-        F.broadcast(counts)
-    ).select(
-        "model", "n_train", F.col("n_rows").alias("n_validation"), F.col("accuracy").alias("val_accuracy"),
+    n_train = rows.count()
+    history = acc.join(temps.select("model", "temperature", "nll", "nll_at_1"), "model").select(
+        "model", F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_rows").alias("n_validation"),
+        F.col("accuracy").alias("val_accuracy"),
         "temperature", "nll", "nll_at_1",
         F.lit(f"{out_dir}/models").alias("model_dir"),
     )

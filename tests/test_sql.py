@@ -11,7 +11,7 @@ from ethospark.plans import evaluation, ingest, pose, profile, scores
 TABLES = ("videos", "tracking", "annotations", "predictions", "frame_scores", "legacy_frame_labels",
           "tuning_trials")
 JOBS = {
-    "frame_confusion": evaluation.frame_confusion, "frame_fbeta": evaluation.frame_fbeta,
+    "frame_confusion": evaluation.frame_confusion, "frame_fbeta": evaluation.frame_fbeta, "frame_fbeta_by": evaluation.frame_fbeta_by,
     "filter_labeled": evaluation.filter_labeled, "conform_intervals": evaluation.conform_intervals,
     "interval_matches": evaluation.interval_matches, "event_prf": evaluation.event_prf,
     "action_overlap": evaluation.action_overlap, "validate_intervals": evaluation.validate_intervals,
