@@ -13,7 +13,8 @@ TABLES = ("videos", "tracking", "annotations", "predictions", "frame_scores", "l
 JOBS = {
     "frame_confusion": evaluation.frame_confusion, "frame_fbeta": evaluation.frame_fbeta, "frame_fbeta_by": evaluation.frame_fbeta_by,
     "filter_labeled": evaluation.filter_labeled, "conform_intervals": evaluation.conform_intervals,
-    "interval_matches": evaluation.interval_matches, "event_prf": evaluation.event_prf,
+    "interval_matches": evaluation.interval_matches, "event_prf": evaluation.event_prf, "event_prf_by": evaluation.event_prf_by,
+    "compare_predictions": evaluation.compare_predictions,
     "action_overlap": evaluation.action_overlap, "validate_intervals": evaluation.validate_intervals,
     "tracking_profile": pose.tracking_profile, "tracking_coverage": pose.tracking_coverage,
     "duplicate_intervals": profile.duplicate_intervals, "duration_profile": profile.duration_profile,
