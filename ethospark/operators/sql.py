@@ -19,7 +19,7 @@ _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 # Queries whose result a statement here states.
 STATED = [
     "frame_confusion", "frame_fbeta", "frame_fbeta_by", "filter_labeled", "conform_intervals", "interval_matches",
-    "event_prf", "event_prf_by", "compare_predictions", "action_overlap", "validate_intervals", "tracking_profile", "tracking_coverage",
+    "event_prf", "event_prf_by", "prediction_conflicts", "compare_predictions", "action_overlap", "validate_intervals", "tracking_profile", "tracking_coverage",
     "duplicate_intervals", "duration_profile", "encode_actions", "normalize_ids", "compare_runs",
     "trial_param_counts", "top_trials", "cv_summary", "trial_summary", "softmax_scores",
     "confidence_summary", "ensemble_scores", "decide_actions", "bouts_from_scores",
