@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ethospark.functions.random import normal_of, row_hash, uniform, uniform_of
 from ethospark.functions.vocab import BEHAVIOURS, class_frame
-from ethospark.operators.scan import dense_rank_index
+from ethospark.operators.scan import dense_rank_index, repeat_rows
 
 ROW_KEY = ["video_id", "frame", "agent_id", "target_id"]
+# Hash buckets per class when numbering a class's rows (bounds one window partition).
+RANK_BUCKETS = 4096
 
 
 def class_counts(labelled: DataFrame) -> DataFrame:
@@ -99,13 +101,13 @@ def smote_plan(labelled: DataFrame, ratio: float = 0.3) -> DataFrame:
 def with_copy_number(df: DataFrame) -> DataFrame:
     """Add ``copy``: 0..m-1 among the m rows equal in every column.
 
-    Equal rows are counted (combined map-side) and regenerated, so a large
-    group of copies is never gathered into one list.
+    Equal rows are counted (combined map-side) and regenerated in chunks
+    spread over tasks, so a large group of copies is never gathered into one
+    list or expanded by one task.
     """
     cols = df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).select(
-        *cols, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_m") - 1)).alias("copy")
-    )
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    return repeat_rows(groups, "_m", index="copy").drop("_m")
 
 
 def _content(df: DataFrame, extra: list[str] = ()) -> list:
@@ -126,7 +128,7 @@ def stratified_folds(feats: DataFrame, k: int = 3, seed: int = 42, label: str =
     c = with_copy_number(feats)
     h = F.xxhash64(F.lit(int(seed)), *[F.col(x) for x in cols], F.col("copy"))
     c = c.withColumn("_h", h)
-    idx = dense_rank_index(c, [label], F.shiftright(F.col("_h"), 56), [F.col("_h"), F.col("copy")])
+    idx = dense_rank_index(c, [label], F.shiftright(F.col("_h"), 52), [F.col("_h"), F.col("copy")])
     return idx.select(*cols, (F.col("idx") % k).cast("int").alias("fold"))
 
 
@@ -164,7 +166,7 @@ def balanced_resample(feats: DataFrame, n_draws: int | None = None, seed: int =
         cum.append(acc)
     cum[-1] = 1.0
     idx = dense_rank_index(
-        feats, ["class_id"], F.pmod(F.xxhash64(*[F.col(c) for c in ROW_KEY]), F.lit(64)),
+        feats, ["class_id"], F.pmod(F.xxhash64(*[F.col(c) for c in ROW_KEY]), F.lit(RANK_BUCKETS)),
         [F.col(c) for c in feats.columns],
     )
     u1 = uniform(seed, F.col("draw"), stream=0)

@@ -132,10 +132,9 @@ def duration_profile(src: DataFrame) -> DataFrame:
     stats = durations.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("d").alias("mean"),
-        F.percentile(F.col("d"), 0.5).alias("median"),
         F.min("d").alias("min"),
         F.max("d").alias("max"),
-    )
+    ).join(exact_median(durations, "source", "d"), "source")
     width = (F.col("max") - F.col("min")) / F.lit(5.0)
     binned = durations.join(stats.select("source", "min", "max"), "source").select(
         "source",
@@ -152,6 +151,35 @@ def duration_profile(src: DataFrame) -> DataFrame:
     )
 
 
+def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, median): the middle value, or the mean of the two middle values.
+
+    Values are counted per distinct value (combined map-side), so a group
+    is never gathered in one task; the middle positions are found with a
+    running count over the distinct values of each group.
+    """
+    from pyspark.sql import Window
+
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy(value)
+    ranged = counts.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_lo", F.col("_hi") - F.col("_c")
+    ).withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+    lo_pos = F.floor((F.col("_n") - 1) / 2)
+    hi_pos = F.floor(F.col("_n") / 2)
+
+    def at(pos):
+        """True on the distinct value covering 0-based rank ``pos``."""
+        return (F.col("_lo") <= pos) & (pos < F.col("_hi"))
+
+    picked = ranged.select(
+        group,
+        F.when(at(lo_pos), F.col(value).cast("double")).alias("_a"),
+        F.when(at(hi_pos), F.col(value).cast("double")).alias("_b"),
+    ).groupBy(group).agg(F.max("_a").alias("_a"), F.max("_b").alias("_b"))
+    return picked.select(group, ((F.col("_a") + F.col("_b")) / 2).alias("median"))
+
+
 def duplicate_intervals(src: DataFrame) -> DataFrame:
     """Intervals that occur more than once in a source, with their count."""
     cols = ["source", "video_id", "agent_id", "target_id", "action", "start_frame", "stop_frame"]

@@ -73,3 +73,25 @@ def dense_rank_index(df: DataFrame, groups: list[str], bucket: F.Column, order:
         .withColumn("idx", (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
         .drop("_bk", "_rn", "_off")
     )
+
+
+# Copies one row may generate inside one task before the copies are spread.
+REPEAT_CHUNK = 65536
+
+
+def repeat_rows(df: DataFrame, count: str, index: str | None = None, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row repeated ``count`` times (optionally numbered 0..count-1 in ``index``).
+
+    A row first becomes one row per chunk of ``chunk`` copies; the chunk
+    rows are spread over partitions, then each expands to its copies, so
+    a row with a very large count is expanded by many tasks.
+    """
+    n = F.col(count).cast("bigint")
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / F.lit(chunk)).cast("bigint")))
+    ).where(n > 0)
+    spread = chunks.repartition("_chunk", *[F.col(c) for c in df.columns if c != count])
+    start = F.col("_chunk") * F.lit(chunk)
+    stop = F.least(start + F.lit(chunk), n) - 1
+    out = spread.withColumn("_i", F.explode(F.sequence(start, stop))).drop("_chunk")
+    return out.withColumnRenamed("_i", index) if index else out.drop("_i")
