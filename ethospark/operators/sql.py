@@ -25,6 +25,7 @@ STATED = [
     "confidence_summary", "ensemble_scores", "decide_actions", "bouts_from_scores",
     "accuracy_diversity", "calibration_error", "ingest_annotations", "select_videos",
     "ingest_tracking", "body_center",
+    "build_frame_labels", "class_distribution", "balanced_weights", "power_weights", "effective_weights", "augmentation_plan", "smote_plan", "animal_pairs", "frame_grid",
 ]
 
 

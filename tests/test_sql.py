@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from ethospark.operators.sql import STATED, statement
-from ethospark.plans import evaluation, ingest, pose, profile, scores
+from ethospark.plans import balance, evaluation, ingest, pose, profile, scores
 
 TABLES = ("videos", "tracking", "annotations", "predictions", "frame_scores", "legacy_frame_labels",
           "tuning_trials")
@@ -28,6 +28,10 @@ JOBS = {
     "calibration_error": scores.calibration_error, "ingest_annotations": ingest.ingest_annotations,
     "select_videos": ingest.select_videos, "ingest_tracking": ingest.ingest_tracking,
     "body_center": pose.body_center,
+    "build_frame_labels": pose.build_frame_labels, "animal_pairs": pose.animal_pairs, "frame_grid": pose.frame_grid,
+    "class_distribution": balance.class_distribution, "balanced_weights": balance.balanced_weights,
+    "power_weights": balance.power_weights, "effective_weights": balance.effective_weights,
+    "augmentation_plan": balance.augmentation_plan, "smote_plan": balance.smote_plan,
 }
 
 
