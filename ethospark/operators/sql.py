@@ -26,6 +26,7 @@ STATED = [
     "accuracy_diversity", "calibration_error", "ingest_annotations", "select_videos",
     "ingest_tracking", "body_center",
     "build_frame_labels", "class_distribution", "balanced_weights", "power_weights", "effective_weights", "augmentation_plan", "smote_plan", "animal_pairs", "frame_grid",
+    "migrate_legacy_frame_labels", "latest_legacy_frame_labels",
 ]
 
 
