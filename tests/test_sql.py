@@ -34,6 +34,9 @@ JOBS = {
     "augmentation_plan": balance.augmentation_plan, "smote_plan": balance.smote_plan,
     "migrate_legacy_frame_labels": ingest.migrate_legacy_frame_labels,
     "latest_legacy_frame_labels": ingest.latest_legacy_frame_labels,
+    "frames_to_bouts": scores.frames_to_bouts, "split_long_bouts": scores.split_long_bouts,
+    "export_submission": scores.export_submission, "classification_loss": scores.classification_loss,
+    "recommend_params": profile.recommend_params,
 }
 
 
