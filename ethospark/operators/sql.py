@@ -28,6 +28,7 @@ STATED = [
     "build_frame_labels", "class_distribution", "balanced_weights", "power_weights", "effective_weights", "augmentation_plan", "smote_plan", "animal_pairs", "frame_grid",
     "migrate_legacy_frame_labels", "latest_legacy_frame_labels",
     "frames_to_bouts", "split_long_bouts", "export_submission", "classification_loss", "recommend_params",
+    "build_tracks", "spatial_features", "interaction_features", "ingest_videos",
 ]
 
 

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from ethospark.operators.sql import STATED, statement
-from ethospark.plans import balance, evaluation, ingest, pose, profile, scores
+from ethospark.plans import balance, evaluation, features, ingest, pose, profile, scores
 
 TABLES = ("videos", "tracking", "annotations", "predictions", "frame_scores", "legacy_frame_labels",
           "tuning_trials")
@@ -37,6 +37,8 @@ JOBS = {
     "frames_to_bouts": scores.frames_to_bouts, "split_long_bouts": scores.split_long_bouts,
     "export_submission": scores.export_submission, "classification_loss": scores.classification_loss,
     "recommend_params": profile.recommend_params,
+    "build_tracks": pose.build_tracks, "spatial_features": features.spatial_features,
+    "interaction_features": features.interaction_features, "ingest_videos": ingest.ingest_videos,
 }
 
 
