@@ -29,6 +29,7 @@ STATED = [
     "migrate_legacy_frame_labels", "latest_legacy_frame_labels",
     "frames_to_bouts", "split_long_bouts", "export_submission", "classification_loss", "recommend_params",
     "build_tracks", "spatial_features", "interaction_features", "ingest_videos",
+    "kinematic_features", "frame_features", "dummy_vector_rate",
 ]
 
 

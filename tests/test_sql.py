@@ -39,6 +39,8 @@ JOBS = {
     "recommend_params": profile.recommend_params,
     "build_tracks": pose.build_tracks, "spatial_features": features.spatial_features,
     "interaction_features": features.interaction_features, "ingest_videos": ingest.ingest_videos,
+    "kinematic_features": features.kinematic_features, "frame_features": features.frame_features,
+    "dummy_vector_rate": features.dummy_vector_rate,
 }
 
 
