@@ -30,6 +30,7 @@ STATED = [
     "frames_to_bouts", "split_long_bouts", "export_submission", "classification_loss", "recommend_params",
     "build_tracks", "spatial_features", "interaction_features", "ingest_videos",
     "kinematic_features", "frame_features", "dummy_vector_rate",
+    "build_training_features", "feature_profile", "ordered_split",
 ]
 
 

@@ -41,6 +41,8 @@ JOBS = {
     "interaction_features": features.interaction_features, "ingest_videos": ingest.ingest_videos,
     "kinematic_features": features.kinematic_features, "frame_features": features.frame_features,
     "dummy_vector_rate": features.dummy_vector_rate,
+    "build_training_features": features.build_training_features, "feature_profile": features.feature_profile,
+    "ordered_split": balance.ordered_split,
 }
 
 
