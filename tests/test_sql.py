@@ -43,6 +43,7 @@ JOBS = {
     "dummy_vector_rate": features.dummy_vector_rate,
     "build_training_features": features.build_training_features, "feature_profile": features.feature_profile,
     "ordered_split": balance.ordered_split,
+    "feature_parity": features.feature_parity, "interval_summary": profile.interval_summary,
 }
 
 
@@ -55,6 +56,8 @@ def _cell(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _cell(x)) for k, x in v.items()))
     if hasattr(v, "item"):
         return _cell(v.item())
     return v
