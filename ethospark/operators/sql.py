@@ -31,7 +31,7 @@ STATED = [
     "build_tracks", "spatial_features", "interaction_features", "ingest_videos",
     "kinematic_features", "frame_features", "dummy_vector_rate",
     "build_training_features", "feature_profile", "ordered_split",
-    "feature_parity", "interval_summary",
+    "feature_parity", "interval_summary", "evaluate_submission", "class_neighbors",
 ]
 
 

@@ -44,6 +44,7 @@ JOBS = {
     "build_training_features": features.build_training_features, "feature_profile": features.feature_profile,
     "ordered_split": balance.ordered_split,
     "feature_parity": features.feature_parity, "interval_summary": profile.interval_summary,
+    "evaluate_submission": evaluation.evaluate_submission, "class_neighbors": balance.class_neighbors,
 }
 
 
