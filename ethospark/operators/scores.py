@@ -85,16 +85,33 @@ def classification_loss(frame_scores: DataFrame, gamma: float = 2.0, alpha: floa
     )
 
 
-def nll_at(rows: DataFrame, temps: DataFrame) -> DataFrame:
-    """Mean negative log-likelihood per (model, T) for a small table of temperatures."""
-    j = rows.join(F.broadcast(temps), "model")
-    return j.groupBy("model", "T").agg(
-        F.avg(-log_softmax_at(F.col("logits"), F.col("label"), F.col("T"))).alias("nll")
+def logit_columns(rows: DataFrame) -> DataFrame:
+    """(model, l0..l7, ly, lmax): logits as scalar columns, the label's logit and the largest."""
+    ls = [F.col("logits")[i].cast("double") for i in range(N_CLASSES)]
+    return rows.select(
+        "model", *[c.alias(f"l{i}") for i, c in enumerate(ls)],
+        F.element_at("logits", F.col("label") + 1).cast("double").alias("ly"),
+        F.greatest(*ls).alias("lmax"),
     )
 
 
+def nll_at(cols: DataFrame, temps: DataFrame) -> DataFrame:
+    """Mean negative log-likelihood per (model, T) for a small table of temperatures.
+
+    ``cols`` comes from ``logit_columns``; the log-sum-exp is written over
+    scalar columns so the whole pass stays in generated code.
+    """
+    t = F.col("T")
+    lse = F.col("lmax") / t + F.log(sum(
+        (F.exp((F.col(f"l{i}") - F.col("lmax")) / t) for i in range(1, N_CLASSES)),
+        F.exp((F.col("l0") - F.col("lmax")) / t),
+    ))
+    j = cols.join(F.broadcast(temps), "model")
+    return j.groupBy("model", "T").agg(F.avg(lse - F.col("ly") / t).alias("nll"))
+
+
 def fit_temperature(frame_scores: DataFrame, lo: float = 0.05, hi: float = 20.0,
-                    start: float = 1.5, points: int = 24, rounds: int = 7) -> DataFrame:
+                    start: float = 1.5, points: int = 48, rounds: int = 4) -> DataFrame:
     """Temperature minimising validation NLL per model, by refining log-spaced grids.
 
     Each round evaluates a grid of temperatures per model in one pass over
@@ -104,7 +121,7 @@ def fit_temperature(frame_scores: DataFrame, lo: float = 0.05, hi: float = 20.0,
     import math
 
     spark = frame_scores.sparkSession
-    rows = labelled_validation(frame_scores).select("model", "logits", "label").persist()
+    rows = logit_columns(labelled_validation(frame_scores)).persist()
     models = [r["model"] for r in rows.select("model").distinct().collect()]
     bracket = {m: (math.log(lo), math.log(hi)) for m in models}
     best = {m: (start, None) for m in models}
