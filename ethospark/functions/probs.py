@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ethospark.functions.vocab import N_CLASSES
+
 
 def valid_logits(logits: Column) -> Column:
     """Logits present, with no NULL or NaN element."""
@@ -13,14 +15,18 @@ def valid_logits(logits: Column) -> Column:
     )
 
 
-def softmax(logits: Column, temperature: float | Column = 1.0) -> Column:
-    """exp(l/T - m) / sum exp(l/T - m), m the largest l/T."""
+def softmax(logits: Column, temperature: float | Column = 1.0, n: int = N_CLASSES) -> Column:
+    """exp(l/T - m) / sum exp(l/T - m) over the ``n`` logits, m the largest l/T.
+
+    Written over the ``n`` elements as scalar expressions (no array
+    lambdas), so it compiles into generated code.
+    """
     t = temperature if isinstance(temperature, Column) else F.lit(float(temperature))
-    scaled = F.transform(logits, lambda v: v.cast("double") / t)
-    m = F.array_max(scaled)
-    ex = F.transform(scaled, lambda v: F.exp(v - m))
-    total = F.aggregate(ex, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(ex, lambda v: v / total)
+    scaled = [logits[i].cast("double") / t for i in range(n)]
+    m = F.greatest(*scaled)
+    ex = [F.exp(v - m) for v in scaled]
+    total = sum(ex[1:], ex[0])
+    return F.array(*[e / total for e in ex])
 
 
 def log_softmax_at(logits: Column, label: Column, temperature: float | Column = 1.0) -> Column:
