@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ethospark.llm import bpe, token_files
+from ethospark.llm import bpe, licenses, line_quality, token_files
 from ethospark.sources.storage import work_folder
 
 
@@ -36,3 +36,28 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{work_folder(spark, 'tokens')}/files"
     token_files.write_token_files(_documents(spark, data_dir), out, _tokenizer())
     return token_files.read_token_files(spark, out)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and whether it is kept after cleaning its lines."""
+    return line_quality.clean_lines(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_share"
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence phrases and notices."""
+    found = licenses.find_licenses(_documents(spark, data_dir).select("doc_id", "text"))
+    base = F.array_sort(F.array_distinct(F.col("places.label")))
+    every = F.array_sort(F.array_distinct(F.concat("places.label", "matches.label")))
+    best = F.when(F.size("places") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0)))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(every, ",").alias("labels"),
+        best.alias("score"),
+    )
