@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ethospark.llm import bpe, licenses, line_quality, token_files
+from ethospark.llm import bpe, decontaminate, licenses, line_quality, secret_scan, token_files, toxicity, url_filter
 from ethospark.sources.storage import work_folder
 
 
@@ -61,3 +61,71 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(every, ",").alias("labels"),
         best.alias("score"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document holds of the benchmark's items."""
+    index = f"{work_folder(spark, 'words')}/index"
+    decontaminate.build_index(_documents(spark, data_dir), index)
+    found = decontaminate.find_benchmark(spark, index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """One document in five, by a checksum of its id, is kept from training."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score from a model fitted on labelled documents that are not held out."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
+    scored = toxicity.score_texts(docs, toxicity.fit_from_labels(docs, labels))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
+        F.size("toxic_spans").alias("n_spans"),
+    )
+
+
+#: Rules on hosts and paths, and names of unwanted sites.
+BLOCK_RULES = ["net/", "example.com/de/"]
+ALLOW_RULES = ["example.net/en/", "org/fr/"]
+UNWANTED_NAMES = r"(^|[.-])(casino|pills|bets|adult|spam|ads|porn|viagra|lottery)([.-]|$)"
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the url rules and the list of unwanted sites block."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    host, _ = url_filter.host_and_path(F.col("url"))
+    unwanted = pages.select(host.alias("key")).where(F.col("key").rlike(UNWANTED_NAMES)).distinct()
+    judged = url_filter.judge_urls(pages, BLOCK_RULES, ALLOW_RULES, unwanted)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, from a ledger that starts empty."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, work_folder(spark, "secrets"))
+    kinds = ["assign", "access", "hex"]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+        for rank, kind in enumerate(kinds)
+    ]
+    base = F.filter("secrets", lambda s: s["rank"] < len(kinds))
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
