@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ethospark.llm import bpe, decontaminate, licenses, line_quality, secret_scan, token_files, toxicity, url_filter
+from ethospark.llm import bpe, decontaminate, jaccard, licenses, line_quality, secret_scan, token_files, toxicity, url_filter
 from ethospark.sources.storage import work_folder
 
 
@@ -129,3 +129,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["rank"] < len(kinds))
     return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by four-word shingle sets with a Jaccard similarity of 0.85 or more."""
+    return jaccard.similar_components(_documents(spark, data_dir), size=4, share=(85, 100))

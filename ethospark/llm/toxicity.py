@@ -92,7 +92,7 @@ def chains(level: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     start = first[owner] + CHAIN * (np.arange(len(owner)) - text_at[owner])
     place = start[:, None] + np.arange(CHAIN)
     inside = place < first[owner + 1][:, None]
-    return np.where(inside, level[np.minimum(place, max(len(level) - 1, 0))] if len(level) else 0, -1), start, text_at
+    return np.where(inside, level[np.minimum(place, max(len(level) - 1, 0))] if len(level) else 0, -1).astype(np.int8), start, text_at
 
 
 def tag(level: np.ndarray, first: np.ndarray, emit: np.ndarray, move: np.ndarray) -> np.ndarray:
@@ -140,8 +140,9 @@ def associations(w: Words, toxic: np.ndarray, least: int, most: int) -> tuple[np
     terms = np.unique(w.hash)
 
     def distinct(group: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        pairs = np.unique(np.stack([w.hash[rows], group[rows]], axis=1), axis=0)
-        return np.bincount(np.searchsorted(terms, pairs[:, 0]), minlength=len(terms))
+        own = w.hash[rows]
+        once = np.unique(own ^ mix(group[rows]), return_index=True)[1]
+        return np.bincount(np.searchsorted(terms, own[once]), minlength=len(terms))
 
     bad = np.minimum(distinct(owner, bad_words), distinct(context, bad_words))
     good = distinct(owner, ~bad_words)
@@ -186,7 +187,7 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(texts: list[str | None], toxic: list[bool], least: int = 3, most_words: int = 20_000) -> Model:
+def fit(texts: list[str | None], toxic: list[bool], least: int = 3, most_words: int = 20_000, most_chains: int = 1_500) -> Model:
     """Fit the model on labelled texts.
 
     Equal texts count once, with the label that most of them have (toxic in a
@@ -208,15 +209,15 @@ def fit(texts: list[str | None], toxic: list[bool], least: int = 3, most_words:
     for side, w in parts.items():
         level = word_levels(w.hash, *associations(parts[not side], y[half != side], least, most_words))
         labels = y[half == side]
-        table, start, _ = chains(level, w.first)
+        table, start, _ = chains(level.astype(np.int8), w.first)
         toxic_word = (level > 0) & np.repeat(labels, np.diff(w.first))
         tables.append(table)
         marks.append((table >= 0) & toxic_word[np.minimum(start[:, None] + np.arange(CHAIN), len(level) - 1)])
         tagged.append((level, w.first, labels))
     table, mark = np.concatenate(tables), np.concatenate(marks)
-    telling = table.max(axis=1) > 0
-    telling |= np.arange(len(table)) % 20 == 0  # plain chains all look alike; a part of them stands for the rest
-    emit, move = fit_chain(table[telling], mark[telling])
+    # the chain has few weights: some chains with listed words and some without are enough
+    chosen = np.concatenate([np.flatnonzero((table.max(axis=1) > 0) == listed)[:most_chains] for listed in (True, False)])
+    emit, move = fit_chain(table[chosen], mark[chosen])
     x = np.concatenate([summary(tag(level, first, emit, move), first) for level, first, _ in tagged])
     curve = fit_curve(x, np.concatenate([labels for _, _, labels in tagged]).astype(float))
     return Model(*associations(words(pa.array(distinct, pa.string()), BY_SIGN), y, least, most_words), emit, move, curve)
@@ -224,7 +225,7 @@ def fit(texts: list[str | None], toxic: list[bool], least: int = 3, most_words:
 
 def fit_from_labels(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    most_toxic: int = 4_000, most_clean: int = 6_000,
+    most_toxic: int = 2_000, most_clean: int = 3_000,
 ) -> Model:
     """Fit on a sample of labelled documents: up to ``most_toxic`` and ``most_clean``, in the order of a hash of the key.
 

@@ -135,8 +135,6 @@ def warc_record(row: dict, key: str) -> bytes:
     """The record's bytes without its last line end."""
     revisit = row["refers_to"] is not None
     head = row["head"]
-    if head is None and revisit:
-        head = f"HTTP/1.0 200 OK\r\nContent-Type: {row['mime']}\r\nContent-Length: {row['payload_bytes']}".encode()
     block = (head + b"\r\n\r\n" if head is not None else b"") + (b"" if revisit else row["payload"])
     uri = (row["url"] or "").replace("\r", "%0D").replace("\n", "%0A")
     name = lambda k: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'record {k}')}>"
@@ -153,7 +151,8 @@ def warc_record(row: dict, key: str) -> bytes:
         "Source-Key": row[key],
     }
     if revisit:
-        fields |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": name(row["refers_to"]), "Source-Key-Referred-To": row["refers_to"]}
+        fields |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": name(row["refers_to"]), "Source-Key-Referred-To": row["refers_to"],
+                   "Source-Payload-Length": row["payload_bytes"]}
     lines = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v not in (None, ""))
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n"
 
@@ -195,7 +194,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the WARC files in ``folder``, without the payloads.
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload: counted
-    and computed from a response, and as stated in a revisit's header lines.
+    and computed from a response, and as stated in a revisit's fields.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,10 +202,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             for file in batch.column("content"):
                 rows = []
                 for fields, block in warc_records(file.as_py()):
-                    head, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+                    payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
                     if fields["WARC-Type"] == "revisit":
-                        lengths = [x.split(b":", 1)[1] for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")]
-                        size, digest = int(lengths[0]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+                        size, digest = int(fields["Source-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     else:
                         size, digest = len(payload), payload_digest(payload)
                     rows.append({"source_key": fields.get("Source-Key"), "record_type": fields["WARC-Type"], "url": fields.get("WARC-Target-URI"),
