@@ -53,10 +53,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
         if b - a >= size:
             out.append(np.unique(rolled[a : b - size + 1]))
         elif b > a:
-            whole = np.uint64(b - a)
-            for h in w.hash[a:b]:
-                whole = mix(np.array([whole * STEP + h]))[0]
-            out.append(np.array([whole], np.uint64))
+            place = mix(np.arange(1, b - a + 1, dtype=np.uint64))
+            out.append(mix((w.hash[a:b] * place).sum(dtype=np.uint64, keepdims=True)))
         else:
             out.append(np.zeros(0, np.uint64))
     return out
@@ -137,7 +135,7 @@ def candidates(docs: DataFrame, key: str, text: str, size: int, share: tuple[int
         for batch in batches:
             for part in slices(batch, text):
                 own = shingle_sets(part.column(text), size)
-                prints = np.array([mix(x[:1] + x.sum(dtype=np.uint64) * STEP)[0] ^ np.uint64(len(x)) if len(x) else 0 for x in own], np.uint64)
+                prints = mix(np.array([x.sum(dtype=np.uint64) for x in own], np.uint64))
                 ids = part.column(key)
                 known = np.array(ids.is_valid())
                 number = ids.fill_null(0).to_numpy(zero_copy_only=False)
