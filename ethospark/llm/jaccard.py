@@ -4,7 +4,8 @@ The join runs in two steps.
 
 1. *Who can meet.*  The n-grams of each document are dealt into parts by their
    hash, more parts than two similar documents can have differences.  So at
-   least one part is the same in both, and its signature brings them together.
+   least one part is the same in both, and its signature brings them together
+   if their sizes fit.
    Small documents use the n-grams with the lowest hashes instead: similar ones
    share at least one of those.  Equal signatures are combined in each task
    before the shuffle, so copies of one text do not pile up.  The documents
@@ -60,34 +61,49 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def parts_for(n: int, share: tuple[int, int]) -> int:
-    """In how many parts sets of this size are dealt: clearly more than similar sets can have differences."""
+def size_classes(least: int, most: int, share: tuple[int, int]) -> list[tuple[int, int]]:
+    """The classes (first size, end) that hold the sizes from ``least`` to ``most``.
+
+    Sizes in a class differ by no more than those of two similar sets can.
+    """
     num, den = share
-    return 1 << int(np.ceil(np.log2(max(1.7 * n * (den - num) / num, 1))))
+    start, out = 1, []
+    while start <= most:
+        end = max(start + 1, -(-start * den // num))
+        if end > least:
+            out.append((start, end))
+        start = end
+    return out
 
 
 def signatures(own: np.ndarray, share: tuple[int, int]) -> np.ndarray:
     """Signatures of a set; two similar sets have at least one in common.
 
-    The scheme of the smaller set decides, so each set also uses the schemes
-    of all sizes that a smaller similar set can have.
+    The size class of the smaller set decides how both are dealt into parts, so
+    each set does it for all classes that a smaller similar set can have.  Of
+    the parts, ordered by size, the first one that is the same in both has no more
+    parts before it than there are differences; so only that many and one
+    more are needed.  These are the largest parts, which unlike sets hardly share.
     """
     num, den = share
     n = len(own)
     if not n:
         return own
-    least = -(-n * num // den)
-    out = []
-    if least < SMALL:
-        out.append(mix(own[: n - least + 1] ^ STEP))
-    if n >= SMALL:
-        spread = mix(own + STEP)
-        for count in sorted({parts_for(max(least, SMALL), share), parts_for(n, share)}):
-            part = (spread & np.uint64(count - 1)).astype(np.int64)
-            sums = np.zeros(count, np.uint64)
-            np.add.at(sums, part, spread)
-            held = np.flatnonzero(np.bincount(part, minlength=count))
-            out.append(mix(sums[held] ^ mix(held.astype(np.uint64) + np.uint64(count) * STEP)))
+    least, differences = -(-n * num // den), n * (den - num) // num
+    spread, out = mix(own + STEP), []
+    for start, end in size_classes(least, n, share):
+        salt = mix(np.array([start], np.uint64))
+        if end <= SMALL:
+            out.append(mix(own[: n - least + 1] ^ salt))
+            continue
+        count = -(-17 * end * (den - num) // (10 * num))
+        part = (spread % np.uint64(count)).astype(np.int64)
+        sums = np.zeros(count, np.uint64)
+        np.add.at(sums, part, spread)
+        sizes = np.bincount(part, minlength=count)
+        signs = mix(sums ^ mix(np.arange(count, dtype=np.uint64) + salt))
+        order = np.lexsort((signs, -sizes))[: differences + 1]
+        out.append(signs[order[sizes[order] > 0]])
     return np.concatenate(out)
 
 
