@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
-_STRICT_ARRAY = rf"^\s*\[\s*(?:{_JSON_STRING}\s*(?:,\s*{_JSON_STRING}\s*)*)?\]\s*$"
+# Possessive repeats keep the matcher from recursing once per character or entry.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_STRICT_ARRAY = rf"^\s*+\[\s*+(?:{_JSON_STRING}\s*+(?:,\s*+{_JSON_STRING}\s*+)*+)?\]\s*+$"
 
 # agent , target , action -- white space around each field ignored.
 _ENTRY = r"^\s*(?:mouse)?([0-9]+)\s*,\s*(?:(?:mouse)?([0-9]+)|(self))\s*,\s*([^,]*?)\s*$"

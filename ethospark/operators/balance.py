@@ -51,6 +51,8 @@ def balanced_weights(labelled: DataFrame) -> DataFrame:
 
 def power_weights(labelled: DataFrame, p: float = 2.0) -> DataFrame:
     c = class_counts(labelled)
+    if p == 1:
+        return c.select("class_id", "action", "n", _balanced(c).alias("weight"))
     wp = F.pow(_balanced(c), F.lit(float(p)))
     return c.select("class_id", "action", "n", wp.alias("_wp")).select(
         "class_id", "action", "n", (F.col("_wp") / F.avg("_wp").over(Window.partitionBy())).alias("weight")

@@ -46,8 +46,8 @@ def fill_gaps(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> Da
     directions; across blocks the last and first non-null value of every
     block is carried through a per-block table.
     """
-    blocked = df.withColumn("_blk", _blk(F.col(order)))
     part = keys + ["_blk"]
+    blocked = df.withColumn("_blk", _blk(F.col(order))).repartition(*part)
     fwd = Window.partitionBy(*part).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
     bwd = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
@@ -99,7 +99,7 @@ def frame_positions(tracks: DataFrame) -> DataFrame:
     Rows per block are counted, turned into block offsets over the small
     per-block table, and added to the row number inside the block.
     """
-    frames = tracks.select("video_id", "frame").distinct().withColumn("_blk", _blk(F.col("frame")))
+    frames = tracks.select("video_id", "frame", _blk(F.col("frame")).alias("_blk")).repartition("video_id", "_blk").distinct()
     counts = frames.groupBy("video_id", "_blk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "video_id", "_blk",
@@ -161,7 +161,8 @@ def frame_grid(videos_raw: DataFrame, pairs: DataFrame, window: int = 30) -> Dat
         (F.col("w") * window).alias("window_start"),
         (F.col("w") * window + window).alias("window_stop"),
     )
-    return pairs.select("video_id", "agent_id", "target_id").join(wins, "video_id").select(
+    placed = pairs.select("video_id", "agent_id", "target_id").join(wins, "video_id")
+    return placed.repartition("video_id", "window_start").select(
         "video_id", "agent_id", "target_id",
         F.explode(F.sequence(F.col("window_start"), F.col("window_stop") - 1)).alias("frame"),
         "window_start", "window_stop",

@@ -125,12 +125,13 @@ def fit_temperature(frame_scores: DataFrame, lo: float = 0.05, hi: float = 20.0,
     models = [r["model"] for r in rows.select("model").distinct().collect()]
     bracket = {m: (math.log(lo), math.log(hi)) for m in models}
     best = {m: (start, None) for m in models}
-    for _ in range(rounds):
+    for number in range(rounds):
         grid = []
         for m, (a, b) in bracket.items():
             for i in range(points + 1):
                 grid.append((m, float(math.exp(a + (b - a) * i / points))))
-            grid.append((m, float(best[m][0])))
+            if number == 0:  # later grids hold the best point already
+                grid.append((m, float(start)))
         temps = spark.createDataFrame(grid, "model string, T double")
         res = nll_at(rows, temps).collect()
         by_model: dict[str, list] = {}

@@ -21,18 +21,23 @@ from ethospark.plans.balance import training_split
 from ethospark.plans.features import animals_by_frame
 from ethospark.plans.io import write_csv, write_json
 from ethospark.plans.pose import frame_grid
-from ethospark.sources.storage import checkpointed, work_folder
+from ethospark.sources.storage import checkpointed, exists, work_folder
 
 KEYS = ["video_id", "frame", "agent_id", "target_id"]
+# Folder beside the saved models with the class weights of their training rows.
+WEIGHTS = "_class_weights"
 PRED_COLUMNS = ["model", *KEYS, "class_id", "predicted", "probs"]
 
 
 def fit_models(train: DataFrame, model_dir: str, estimators: dict | None = None) -> dict[str, str]:
     """Fit each estimator on class-weighted rows and save it; returns name -> path.
 
-    Weights are the balanced class weights N / (K n_c) of ``train``.
+    Weights are the balanced class weights N / (K n_c) of ``train``; they are
+    saved beside the models, whose probabilities are corrected by them.
     """
-    weighted = M.with_class_weights(train, BL.balanced_weights(train)).persist()
+    weights = checkpointed(BL.balanced_weights(train))
+    write_json(weights.select("class_id", "weight").coalesce(1), f"{model_dir}/{WEIGHTS}")
+    weighted = M.with_class_weights(train, weights).persist()
     paths = {}
     try:
         for name, est in (estimators or M.default_estimators()).items():
@@ -44,10 +49,21 @@ def fit_models(train: DataFrame, model_dir: str, estimators: dict | None = None)
     return paths
 
 
+def saved_weights(spark: SparkSession, path: str) -> list[float] | None:
+    """The class weights, by class id, that the model saved at ``path`` was fitted with, if they were saved."""
+    folder = f"{path.rstrip('/').rsplit('/', 1)[0]}/{WEIGHTS}"
+    if not exists(spark, folder):
+        return None
+    rows = spark.read.schema("class_id int, weight double").json(folder).collect()
+    return [r["weight"] for r in sorted(rows, key=lambda r: r["class_id"])]
+
+
 def validation_predictions(valid: DataFrame, paths: dict[str, str]) -> DataFrame:
     """Per model (loaded from its saved folder): predicted class and eight probabilities."""
     parts = [
-        M.class_probabilities(M.load(path), valid, [*KEYS, "class_id"]).withColumn("model", F.lit(name))
+        M.class_probabilities(
+            M.load(path), valid, [*KEYS, "class_id"], saved_weights(valid.sparkSession, path)
+        ).withColumn("model", F.lit(name))
         for name, path in paths.items()
     ]
     out = parts[0]
@@ -88,16 +104,18 @@ def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.frame_features(grid, animals_by_frame(spark, data_dir))
 
 
-def score_candidates(candidates: DataFrame, paths: dict[str, str]) -> DataFrame:
-    """(model, keys, logits) of every candidate with every saved model."""
+def score_candidates(candidates: DataFrame, paths: dict[str, str], keep: list[str] = KEYS) -> DataFrame:
+    """(model, ``keep``, logits) of every candidate with every saved model."""
     parts = [
-        M.class_logits(M.load(path), candidates, KEYS).withColumn("model", F.lit(name))
+        M.class_logits(
+            M.load(path), candidates, keep, saved_weights(candidates.sparkSession, path)
+        ).withColumn("model", F.lit(name))
         for name, path in paths.items()
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("model", *KEYS, "logits")
+    return out.select("model", *keep, "logits")
 
 
 def score_frames(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -129,13 +147,23 @@ def _saved_models(spark: SparkSession, model_dir: str) -> dict[str, str]:
     }
 
 
+def saved_temperatures(spark: SparkSession, model_dir: str) -> dict[str, float]:
+    """Temperatures that the training job fitted for the models in ``model_dir``; empty if there are none."""
+    folder = f"{model_dir.rstrip('/').rsplit('/', 1)[0]}/temperatures"
+    if not exists(spark, folder):
+        return {}
+    rows = spark.read.schema("model string, temperature double").json(folder).collect()
+    return {r["model"]: r["temperature"] for r in rows}
+
+
 def run_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   model_dir: str | None = None, temperatures: dict[str, float] | None = None,
                   threshold: float = 0.05, gap: int = 20, min_duration: int = 1,
                   max_len: int = 200) -> DataFrame:
     """Inference job: candidate frames, features, model scores, bouts, submission.
 
-    Logits of each model are calibrated with its temperature (default 1),
+    Logits of each model are calibrated with its temperature: the given one,
+    else that which the training job saved beside ``model_dir``, else 1. They are
     ensembled by element-wise max, decided by threshold, merged into bouts
     and cut to ``max_len``; the numbered submission is written as CSV to
     ``out_dir/submission`` (by default a new folder under the checkpoint
@@ -144,6 +172,8 @@ def run_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or work_folder(spark, "inference")
     paths = _model_paths(spark, data_dir, model_dir)
     logits = checkpointed(score_candidates(candidate_features(spark, data_dir), paths))
+    if temperatures is None and model_dir is not None:
+        temperatures = saved_temperatures(spark, model_dir)
     temps = spark.createDataFrame(
         [(name, float((temperatures or {}).get(name, 1.0))) for name in paths], "model string, T double"
     )
@@ -177,10 +207,7 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     rows = checkpointed(rows.drop("synthetic").withColumn("frame_position", F.lit(0.0)))
     write_json(report.coalesce(1), f"{out_dir}/smote_unmet")
     paths = fit_models(rows, f"{out_dir}/models", estimators)
-    logits = checkpointed(
-        score_candidates(valid.select(*KEYS, "class_id", "features"), paths)
-        .join(valid.select(*KEYS, "class_id").dropDuplicates(KEYS), KEYS)
-    )
+    logits = checkpointed(score_candidates(valid.select(*KEYS, "class_id", "features"), paths, [*KEYS, "class_id"]))
     as_scores = logits.select(
         "model", F.lit("validation").alias("split"), F.col("class_id").alias("label"), "logits"
     )

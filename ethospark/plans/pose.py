@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ethospark.operators import pose as P
-from ethospark.plans.io import write_and_read_parquet, write_json
-from ethospark.sources.storage import work_folder
+from ethospark.plans.io import write_and_read_parquet
+from ethospark.sources.storage import checkpointed, work_folder
 from ethospark.sources import tables as T
 
 
@@ -16,7 +16,8 @@ def centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.build_tracks(centers(spark, data_dir))
+    """Gap-filled tracks; the centres are stored first, as several branches read them."""
+    return P.build_tracks(checkpointed(centers(spark, data_dir)))
 
 
 def body_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def build_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def animal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs of different animals to score in each video."""
-    return P.animal_pairs(T.read_table(spark, data_dir, "videos"), T.read_pose_all(spark, data_dir))
+    return P.animal_pairs(T.read_table(spark, data_dir, "videos"), T.read_pose_all(spark, data_dir, ordered=False))
 
 
 def frame_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,3 @@ def tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("has_labels"), "labels_only"
     ).otherwise("tracking_only")
     return j.select("video_id", "has_labels", "has_tracking", status.alias("status"))
-
-
-def write_summary(df: DataFrame, path: str) -> None:
-    write_json(df.coalesce(1), path)

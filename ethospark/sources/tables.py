@@ -18,6 +18,10 @@ from ethospark.functions.vocab import is_body_part
 POSE_COLUMNS = ["video_id", "frame", "mouse_id", "bodypart", "x", "y", "ord"]
 
 
+# File offsets are sent to every task up to this many files, and joined by a shuffle beyond.
+MAX_BROADCAST_FILES = 100_000
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -84,6 +88,8 @@ def with_row_order(df: DataFrame) -> DataFrame:
         "_file",
         (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_offset"),
     )
+    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return (
         withmeta.join(offsets, "_file")
         .withColumn("ord", (F.col("_offset") + F.col("_row")).cast("bigint"))
@@ -91,22 +97,23 @@ def with_row_order(df: DataFrame) -> DataFrame:
     )
 
 
-def conform_pose(raw: DataFrame) -> DataFrame:
-    """Typed long pose rows with ``ord`` (all part names, NaN as NULL)."""
-    return with_row_order(raw).select(
+def conform_pose(raw: DataFrame, ordered: bool = True) -> DataFrame:
+    """Typed long pose rows (all part names, NaN as NULL), with ``ord`` unless not ``ordered``."""
+    rows = with_row_order(raw) if ordered else raw
+    return rows.select(
         F.col("video_id").cast("bigint").alias("video_id"),
         F.col("video_frame").cast("bigint").alias("frame"),
         F.col("mouse_id").cast("int").alias("mouse_id"),
         "bodypart",
         null_nan(F.col("x")).alias("x"),
         null_nan(F.col("y")).alias("y"),
-        "ord",
+        *["ord"] * ordered,
     )
 
 
-def read_pose_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_pose_all(spark: SparkSession, data_dir: str, ordered: bool = True) -> DataFrame:
     """Every pose row, known part name or not."""
-    return conform_pose(read_table(spark, data_dir, "tracking"))
+    return conform_pose(read_table(spark, data_dir, "tracking"), ordered)
 
 
 def read_pose(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def read_ingested_pose(spark: SparkSession, out_dir: str) -> DataFrame:
         (F.sum("_n").over(Window.orderBy("source_file")) - F.col("_n")).alias("_off"),
     )
     return kept.join(F.broadcast(offsets), "source_file").select(
-        *[c for c in POSE_COLUMNS if c != "ord"],
+        F.col("video_id").cast("bigint").alias("video_id"),
+        *[c for c in POSE_COLUMNS if c not in ("video_id", "ord")],
         (F.col("_off") + F.col("source_row")).cast("bigint").alias("ord"),
     ).select(*POSE_COLUMNS)
 
