@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ethospark.operators import pose as P
+from ethospark.operators import wide_pose as W
 from ethospark.plans.io import write_and_read_parquet
 from ethospark.sources.storage import checkpointed, work_folder
 from ethospark.sources import tables as T
@@ -33,6 +34,17 @@ def build_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_and_read_parquet(tracks(spark, data_dir), f"{out_dir}/tracks", ["video_id"])
 
 
+def pose_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gap-filled wide pose rows, written as one table per video to ``out_dir``
+    (by default a new folder under the checkpoint folder), with long rows
+    of the same points beside them; returns the wide tables as read back."""
+    out_dir = out_dir or work_folder(spark, "wide-pose")
+    W.write_wide_pose(checkpointed(W.pose_wide(checkpointed(T.read_pose(spark, data_dir)))), f"{out_dir}/wide")
+    wide = W.read_wide_pose(spark, f"{out_dir}/wide")
+    W.wide_to_long(wide).write.parquet(f"{out_dir}/long")
+    return wide
+
+
 def animal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs of different animals to score in each video."""
     return P.animal_pairs(T.read_table(spark, data_dir, "videos"), T.read_pose_all(spark, data_dir, ordered=False))
