@@ -10,6 +10,7 @@ from ethospark.functions.vocab import is_body_part
 from ethospark.plans.io import write_and_read_parquet, write_json, write_parquet
 from ethospark.sources.storage import work_folder
 from ethospark.sources import tables as T
+from ethospark.sources.trial_logs import parse_logs, trial_rows
 
 
 def ingest_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,3 +125,20 @@ def encode_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ann.unionByName(preds).where(F.col("action").isNotNull()).groupBy("action").agg(
         F.sum("t").cast("bigint").alias("n_truth"), F.sum("p").cast("bigint").alias("n_predicted")
     ).select("action", class_id(F.col("action")).alias("class_id"), "n_truth", "n_predicted")
+
+
+def import_trial_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed trial rows of all JSON tuning logs.
+
+    Writes ``trials``, ``quarantine`` (documents that are no logs) and
+    ``counts`` (trials per file) to ``out_dir``, by default a new folder under
+    the checkpoint folder; returns the written trials.
+    """
+    out_dir = out_dir or work_folder(spark, "trial-logs")
+    logs = T.read_table(spark, data_dir, "trial_logs")
+    parsed = parse_logs(logs)
+    write_parquet(parsed.where("trials is null").select(*logs.columns), f"{out_dir}/quarantine")
+    write_parquet(parsed.select(
+        "log_id", "source_file", F.col("trials").isNotNull().alias("readable"),
+        F.coalesce(F.size("trials"), F.lit(0)).alias("n_trials")), f"{out_dir}/counts")
+    return write_and_read_parquet(trial_rows(parsed), f"{out_dir}/trials")
