@@ -193,26 +193,63 @@ def candidates(docs: DataFrame, key: str, text: str, size: int, share: tuple[int
     return dealt.mapInArrow(meet, "kind int, a bigint, b bigint, print bigint")
 
 
-def components(links: DataFrame) -> DataFrame:
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links from each key to the smallest one that the given links connect it with, if that is another."""
+    keys, number = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = number[: len(a)], number[len(a) :]
+    label, before = np.arange(len(keys)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        least = np.minimum(before[x], before[y])
+        np.minimum.at(label, before[x], least)
+        np.minimum.at(label, before[y], least)
+        while (label != label[label]).any():
+            label = label[label]
+    moved = label != np.arange(len(keys))
+    return keys[moved], keys[label[moved]]
+
+
+def contracted(links: DataFrame, held: int) -> DataFrame:
+    """Links (``a``, ``b``), ``a`` the larger key, that connect the same keys: each task replaces its own by stars.
+
+    A task takes about ``held`` links at a time.  The last key's link goes on to
+    the next lot, so links sorted by ``a`` count as if they were taken at once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+        waiting: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
+        for batch in batches:
+            waiting.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            if sum(len(a) for a, _ in waiting) >= held:
+                a, b = stars(*map(np.concatenate, zip(*waiting)))
+                last = a == waiting[-1][0][-1]
+                waiting = [(a[last], b[last])]
+                yield rows(a[~last], b[~last])
+        yield rows(*stars(*map(np.concatenate, zip(*waiting))))
+
+    return links.select("a", "b").mapInArrow(run, "a bigint, b bigint")
+
+
+def components(links: DataFrame, held: int = 1 << 20) -> DataFrame:
     """The smallest key that each key of the links (``a``, ``b``) is connected with: ``key``, ``component``.
 
-    Alternately every node's larger neighbours and its smaller neighbours are
-    linked to the smallest node around it, until nothing changes.  Minima are
-    combined before each shuffle, so a node may have any number of neighbours.
+    In each round a link to a key that has smaller neighbours moves on to the
+    smallest of them.  Then the links of each larger key meet in one task, which
+    replaces all that it has by stars.  The sum of all keys in links falls until
+    only stars are left.  Many keys may be linked to the same one: Spark can split
+    that join.  A task takes about ``held`` links at a time.
     """
-    edges = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    downward = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = checkpointed(contracted(downward, held))
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lower = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lower, "a").select("b", "m", "a")
-        edges = checkpointed(
-            small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .unionByName(lower.select("a", F.col("m").alias("b"))).distinct()
-        )
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+        moved = edges.join(least, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
+        edges = checkpointed(contracted(moved.repartition("a").sortWithinPartitions("a"), held))
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.col("a").cast("decimal(38,0)") + F.col("b"))).first()
         if now == state:
             return edges.select(F.col("a").alias("key"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("key"), F.col("b").alias("component"))).distinct()

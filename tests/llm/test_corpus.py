@@ -118,6 +118,24 @@ def test_components_of_a_long_path(spark):
 ARC_1 = b"filedesc://x.arc 0.0.0.0 20010203040506 text/plain 73\n1 0 origin\nURL IP-address Archive-date Content-type Archive-length\n\n"
 
 
+@pytest.mark.parametrize("held", [3, 1 << 20])
+def test_components_do_not_depend_on_how_links_are_cut(spark, held):
+    rng = random.Random(5)
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(330)] + [(399, k) for k in range(0, 90, 3)] + [(7, 7), (8, 9), (8, 9)]
+    wanted = {k: k for a, b in links if a != b for k in (a, b)}
+    for _ in wanted:
+        for a, b in links:
+            if a != b:
+                wanted[a] = wanted[b] = min(wanted[a], wanted[b])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        found = jaccard.components(spark.createDataFrame(links, "a long, b long"), held=held).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len(wanted)
+    assert {r["key"]: r["component"] for r in found} == wanted
+
+
 def arc_record(url, body, date=b"20010203040506"):
     return b"%s 192.0.2.1 %s text/html %d\n%s\n" % (url, date, len(body), body)
 
