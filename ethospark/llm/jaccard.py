@@ -118,7 +118,7 @@ def star(signs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return signs[new], first, links
 
 
-def candidates(docs: DataFrame, key: str, text: str, size: int, share: tuple[int, int], held: int = 2 << 20) -> DataFrame:
+def candidates(docs: DataFrame, key: str, text: str, size: int, share: tuple[int, int], held: int = 1 << 20) -> DataFrame:
     """Sizes of all sets and links that connect families.
 
     Rows: ``kind`` 0 with ``a`` a key, ``b`` the set's size and ``print`` its
@@ -243,7 +243,7 @@ def components(links: DataFrame, held: int = 1 << 20) -> DataFrame:
     that join.  A task takes about ``held`` links at a time.
     """
     downward = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = checkpointed(contracted(downward, held))
+    edges = checkpointed(downward)
     state = None
     while True:
         least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
