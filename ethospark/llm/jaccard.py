@@ -47,7 +47,8 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     w = words(texts, BY_SPACE)
     rolled = np.zeros(len(w.hash), np.uint64)
     for k in range(size):
-        rolled[: len(rolled) - k] = rolled[: len(rolled) - k] * STEP + w.hash[k:] if k else w.hash
+        whole = max(len(rolled) - k, 0)
+        rolled[:whole] = rolled[:whole] * STEP + w.hash[k:]
     rolled = mix(rolled)
     out = []
     for a, b in zip(w.first.tolist(), w.first[1:].tolist()):

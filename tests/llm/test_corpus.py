@@ -105,6 +105,15 @@ def test_similar_documents(spark, size, share, block):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("size", [4, 5])
+def test_word_runs_of_a_single_short_text(size):
+    for n in range(7):
+        text = " ".join("abcdefg"[:n])
+        alone, = jaccard.shingle_sets(pa.array([text]), size)
+        among_others = jaccard.shingle_sets(pa.array(["x " * 9, text, "y " * 9]), size)[1]
+        assert len(alone) == len(grams(text, size)) and alone.tolist() == among_others.tolist()
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert jaccard.similar_components(spark.createDataFrame([], DOC)).count() == 0
 
