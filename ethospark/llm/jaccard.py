@@ -18,9 +18,10 @@ The join runs in two steps.
    pairs of blocks.
 
 Only a spanning set of links leaves a task, never all pairs of a group.
-Documents with the same n-grams take part once.
+Documents with the same n-grams take part once.  Texts are told apart by a mark
+of their own, so a key may repeat with other texts.
 
-N-grams are compared by 64-bit hashes.  The chance that hashing deals a document
+N-grams and marks are 64-bit hashes.  The chance that hashing deals a document
 into too few parts, and a link is missed, is below one in a billion.
 """
 
@@ -119,79 +120,78 @@ def star(signs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return signs[new], first, links
 
 
-def candidates(docs: DataFrame, key: str, text: str, size: int, share: tuple[int, int], held: int = 1 << 20) -> DataFrame:
-    """Sizes of all sets and links that connect families.
+def candidates(texts: DataFrame, size: int, share: tuple[int, int], held: int = 1 << 20) -> DataFrame:
+    """Sizes of all sets and links that connect families, from a table of ``key``, ``mark`` and ``text``.
 
-    Rows: ``kind`` 0 with ``a`` a key, ``b`` the set's size and ``print`` its
-    fingerprint; ``kind`` 1 with a link from ``a`` to ``b``.  A task holds up to
-    ``held`` signatures at once.
+    Rows: ``kind`` 0 with ``a`` a mark, ``b`` the set's size, ``print`` its
+    fingerprint and ``key``; ``kind`` 1 with a link from the mark ``a`` to ``b``.
+    A task holds up to ``held`` signatures at once.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(bucket: int, *arrays: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([bucket], pa.int32()), *[pa.array([x.tobytes()], pa.binary()) for x in arrays]], names=["bucket", "x", "y", "z"])
+            [pa.array([bucket], pa.int32()), *[pa.array([x.tobytes()], pa.binary()) for x in arrays]],
+            names=["bucket", "x", "y", "z", "key"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signs: list[np.ndarray] = []
-        keys: list[np.ndarray] = []
-        seen: dict[int, int] = {}
+        marks: list[np.ndarray] = []
+        seen: set[int] = set()
         none = np.zeros(0, np.int64)
 
         def flush() -> Iterator[pa.RecordBatch]:
-            distinct, first, links = star(np.concatenate([*signs, none.view(np.uint64)]), np.concatenate([*keys, none]))
-            yield emit(-2, links[:, 0].copy(), links[:, 1].copy(), none)
+            distinct, first, links = star(np.concatenate([*signs, none.view(np.uint64)]), np.concatenate([*marks, none]))
+            yield emit(-2, links[:, 0].copy(), links[:, 1].copy(), none, none)
             bucket = (distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
             for b in np.flatnonzero(np.diff(ends)).tolist():
-                yield emit(b, distinct[ends[b] : ends[b + 1]], first[ends[b] : ends[b + 1]], none)
+                yield emit(b, distinct[ends[b] : ends[b + 1]], first[ends[b] : ends[b + 1]], none, none)
             signs.clear()
-            keys.clear()
+            marks.clear()
             seen.clear()
 
         for batch in batches:
-            for part in slices(batch, text):
-                own = shingle_sets(part.column(text), size)
+            for part in slices(batch, "text"):
+                own = shingle_sets(part.column("text"), size)
                 prints = mix(np.array([x.sum(dtype=np.uint64) for x in own], np.uint64))
-                ids = part.column(key)
-                known = np.array(ids.is_valid())
-                number = ids.fill_null(0).to_numpy(zero_copy_only=False)
-                yield emit(-1, number[known], np.array([len(x) for x in own], np.int64)[known], prints[known])
-                for i in np.flatnonzero(known).tolist():
-                    if len(own[i]) and int(prints[i]) not in seen:
-                        seen[int(prints[i])] = i
+                key, mark = part.column("key").to_numpy(), part.column("mark").to_numpy()
+                yield emit(-1, mark, np.array([len(x) for x in own], np.int64), prints, key)
+                for i, known in enumerate(prints.tolist()):
+                    if len(own[i]) and known not in seen:
+                        seen.add(known)
                         signs.append(signatures(own[i], share))
-                        keys.append(np.full(len(signs[-1]), number[i], np.int64))
+                        marks.append(np.full(len(signs[-1]), mark[i], np.int64))
                 if sum(map(len, signs)) > held:
                     yield from flush()
         yield from flush()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(kind: int, a: np.ndarray, b: np.ndarray, z: np.ndarray | None = None) -> pa.RecordBatch:
+        def rows(kind: int, a: np.ndarray, b: np.ndarray, *own: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(a), kind), pa.int32()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                 pa.array(z, pa.int64()) if z is not None else pa.nulls(len(a), pa.int64())], names=["kind", "a", "b", "print"])
+                 *([pa.array(x, pa.int64()) for x in own] or [pa.nulls(len(a), pa.int64())] * 2)], names=["kind", "a", "b", "print", "key"])
 
-        current, signs, keys = None, [], []
+        current, signs, marks = None, [], []
         for batch in batches:
-            for bucket, x, y, z in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            for bucket, x, y, z, key in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if bucket < 0:
-                    long = [np.frombuffer(v, np.int64) for v in (x, y, z)]
+                    long = [np.frombuffer(v, np.int64) for v in (x, y, z, key)]
                     yield rows(0, *long) if bucket == -1 else rows(1, *long[:2])
                     continue
                 if bucket != current and signs:
-                    yield rows(1, *star(np.concatenate(signs), np.concatenate(keys))[2].T)
-                    signs, keys = [], []
+                    yield rows(1, *star(np.concatenate(signs), np.concatenate(marks))[2].T)
+                    signs, marks = [], []
                 current = bucket
                 signs.append(np.frombuffer(x, np.uint64))
-                keys.append(np.frombuffer(y, np.int64))
+                marks.append(np.frombuffer(y, np.int64))
         if signs:
-            yield rows(1, *star(np.concatenate(signs), np.concatenate(keys))[2].T)
+            yield rows(1, *star(np.concatenate(signs), np.concatenate(marks))[2].T)
 
-    signed = docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(sign, "bucket int, x binary, y binary, z binary")
+    signed = texts.select("key", "mark", "text").mapInArrow(sign, "bucket int, x binary, y binary, z binary, key binary")
     spread = F.when(F.col("bucket") < 0, F.xxhash64("x")).otherwise(F.col("bucket").cast("long"))
     dealt = signed.repartition(spread).sortWithinPartitions("bucket")
-    return dealt.mapInArrow(meet, "kind int, a bigint, b bigint, print bigint")
+    return dealt.mapInArrow(meet, "kind int, a bigint, b bigint, print bigint, key bigint")
 
 
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -307,7 +307,7 @@ def similar_pairs(sets: list[np.ndarray], share: tuple[int, int]) -> list[tuple[
     return links
 
 
-def verified_links(members: DataFrame, text: str, size: int, share: tuple[int, int]) -> DataFrame:
+def verified_links(members: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
     """Links (``a``, ``b``) between similar documents of the same ``group``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,8 +326,8 @@ def verified_links(members: DataFrame, text: str, size: int, share: tuple[int, i
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         for batch in batches:
-            for part in slices(batch, text):
-                own = shingle_sets(part.column(text), size)
+            for part in slices(batch, "text"):
+                own = shingle_sets(part.column("text"), size)
                 for group, key, s in zip(part.column("group").to_pylist(), part.column("key").to_pylist(), own):
                     if group != current:
                         close()
@@ -338,7 +338,7 @@ def verified_links(members: DataFrame, text: str, size: int, share: tuple[int, i
         close()
         yield out()
 
-    dealt = members.select("group", "key", text).repartition("group").sortWithinPartitions("group")
+    dealt = members.select("group", "key", "text").repartition("group").sortWithinPartitions("group")
     return dealt.mapInArrow(run, "a bigint, b bigint")
 
 
@@ -356,21 +356,26 @@ def similar_components(
     repeat a key count as one document with several texts.  A family with more
     than ``block`` n-grams is compared in pairs of blocks.
     """
-    rows = checkpointed(candidates(docs, key, text, size, share))
-    sizes = rows.where("kind = 0").select(F.col("a").alias("key"), F.col("b").alias("n"), "print")
+    number = F.col(key).cast("long")
+    texts = docs.where(number.isNotNull()).select(number.alias("key"), F.xxhash64(number, text).alias("mark"), F.col(text).alias("text"))
+    rows = checkpointed(candidates(texts, size, share))
+    sizes = rows.where("kind = 0").select("key", F.col("a").alias("mark"), F.col("b").alias("n"), "print")
     filled = sizes.where("n > 0")
-    firsts = filled.groupBy("print", "n").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    copies = checkpointed(filled.join(firsts, ["print", "n"]).where("key != first").select(F.col("key").alias("a"), F.col("first").alias("b")))
-    family = components(rows.where("kind = 1").select("a", "b").unionByName(copies))
-    members = family.join(copies.select(F.col("a").alias("key")).distinct(), "key", "left_anti").join(filled.select("key", "n"), "key")
+    firsts = filled.groupBy("print", "n").agg(F.min(F.struct("key", "mark")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = checkpointed(filled.join(firsts, ["print", "n"]).where("mark != first.mark").select(
+        "mark", F.col("first.mark").alias("first"), F.col("key").alias("a"), F.col("first.key").alias("b")))
+    family = components(rows.where("kind = 1").select("a", "b").unionByName(copies.select(F.col("mark").alias("a"), F.col("first").alias("b"))))
+    distinct = filled.groupBy("mark").agg(F.max("n").alias("n"), F.count(F.lit(1)).alias("times"))
+    members = family.withColumnRenamed("key", "mark").join(copies.select("mark").distinct(), "mark", "left_anti").join(distinct, "mark")
     weight = members.groupBy("component").agg(F.count(F.lit(1)).alias("m"), F.ceil(F.sum("n") / block).cast("int").alias("blocks")).where("m > 1")
-    placed = members.select("key", "component").join(weight, "component").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    placed = members.select("mark", "component").join(weight, "component").withColumn("own", F.pmod(F.xxhash64("mark"), F.col("blocks")).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (F.col("blocks") == 1) | (k != F.col("own")))
-    grouped = placed.select("key", F.explode(F.transform(others, lambda k: F.xxhash64(
+    grouped = placed.select("mark", F.explode(F.transform(others, lambda k: F.xxhash64(
         "component", F.least(k, F.col("own")), F.greatest(k, F.col("own"))))).alias("group"))
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    links = verified_links(grouped.join(texts, "key"), "text", size, share)
-    found = components(links.unionByName(copies))
+    if not distinct.where("times > 1").isEmpty():
+        texts = texts.dropDuplicates(["mark"])  # repeated rows, merged in each task before they meet
+    links = verified_links(grouped.join(texts, "mark"), size, share)
+    found = components(links.unionByName(copies.select("a", "b")))
     joined = sizes.join(found, "key", "left")
     return joined.select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id"))

@@ -118,6 +118,25 @@ def test_similar_documents_of_an_empty_table(spark):
     assert jaccard.similar_components(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_similar_documents_with_repeated_keys(spark):
+    rng = random.Random(7)
+    a, b, c, d = (" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (5, a), (5, b), (3, edited(rng, b, 1)), (7, ""), (7, c), (8, edited(rng, c, 1)), *[(10, d)] * 3, (9, edited(rng, d, 1)), (11, "x y")]
+    got = jaccard.similar_components(spark.createDataFrame(rows, DOC).repartition(3), size=4).collect()
+    component = {1: 1, 3: 1, 5: 1, 7: 7, 8: 7, 9: 9, 10: 9, 11: 11}
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == sorted((k, len(grams(t, 4)), component[k]) for k, t in rows)
+
+
+def test_near_copies_with_repeated_or_missing_ids(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (2, edited(rng, a, 1)), (1, a), (1, a), (2, b), (2, c), (None, d), (None, d), (3, e), (None, ""), (4, None)]
+    docs = spark.createDataFrame(rows, DOC).repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (2, c), (None, d), (3, e), (None, ""), (4, None)], key=str)
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 70), (70, 100)], "a long, b long")
     got = {r["key"]: r["component"] for r in jaccard.components(links).collect()}
