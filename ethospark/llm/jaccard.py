@@ -257,6 +257,18 @@ def components(links: DataFrame, held: int = 1 << 20) -> DataFrame:
         state = now
 
 
+def holders(entries: np.ndarray, count: int, own: np.ndarray, least: int) -> np.ndarray:
+    """The sets from ``least`` on that hold the given n-grams, once for each; earlier parts of the lists are not read.
+
+    ``entries`` are the lists of all n-grams one after the other, ascending: n-gram times ``count`` (of sets) plus set.
+    """
+    base = own * count
+    starts, stops = np.searchsorted(entries, base + least), np.searchsorted(entries, base + count)
+    sizes = stops - starts
+    place = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
+    return entries[place] - np.repeat(base, sizes)
+
+
 def similar_pairs(sets: list[np.ndarray], share: tuple[int, int]) -> list[tuple[int, int]]:
     """Links between similar sets that connect all that are connected, by position in ``sets``."""
     num, den = share
@@ -271,18 +283,11 @@ def similar_pairs(sets: list[np.ndarray], share: tuple[int, int]) -> list[tuple[
     tokens = [t[common[t]] for t in tokens]
     full = full[order]
     owner = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
-    joined = np.concatenate(tokens)
-    by_token = np.argsort(joined, kind="stable")
-    lists = owner[by_token]  # of each n-gram in turn, the sets that hold it by size
-    list_at = np.searchsorted(joined[by_token], np.arange(len(common) + 1))
+    entries = np.sort(np.concatenate(tokens) * len(tokens) + owner)  # of each n-gram in turn, the sets that hold it by size
 
     def overlaps(own: np.ndarray, least: int) -> np.ndarray:
-        """How many of the given n-grams each set holds; sets before ``least`` are skipped in every list."""
-        starts, stops = list_at[own], list_at[own + 1]
-        sizes = stops - starts
-        place = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-        found = lists[place]
-        return np.bincount(found[found >= least], minlength=len(tokens))
+        """How many of the given n-grams each set from ``least`` on holds."""
+        return np.bincount(holders(entries, len(tokens), own, least), minlength=len(tokens))
 
     label = np.arange(len(tokens))
     links: list[tuple[int, int]] = []

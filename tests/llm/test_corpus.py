@@ -118,6 +118,14 @@ def test_similar_documents_of_an_empty_table(spark):
     assert jaccard.similar_components(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_lists_are_read_from_the_first_set_that_can_match():
+    lists = {0: [0, 2, 5], 1: [1], 2: [], 3: [2, 3, 4, 5]}
+    entries = np.array([gram * 6 + x for gram, own in lists.items() for x in own])
+    for least in range(7):
+        got = jaccard.holders(entries, 6, np.array([3, 0, 2]), least)
+        assert got.tolist() == [x for gram in (3, 0, 2) for x in lists[gram] if x >= least]
+
+
 def test_similar_documents_with_repeated_keys(spark):
     rng = random.Random(7)
     a, b, c, d = (" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(4))
