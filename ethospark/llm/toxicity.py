@@ -191,7 +191,9 @@ def fit(texts: list[str | None], toxic: list[bool], least: int = 3, most_words:
     """Fit the model on labelled texts.
 
     Equal texts count once, with the label that most of them have (toxic in a
-    tie).  With too few toxic or clean texts to fill both halves, every score is
+    tie).  The word list and the document curve use all texts; the chain's
+    weights are fitted on up to ``most_chains`` chains with listed words and as
+    many without, drawn at random with a fixed seed.  With too few toxic or clean texts to fill both halves, every score is
     the share of toxic ones.
     """
     votes: dict[str, int] = {}
@@ -216,7 +218,8 @@ def fit(texts: list[str | None], toxic: list[bool], least: int = 3, most_words:
         tagged.append((level, w.first, labels))
     table, mark = np.concatenate(tables), np.concatenate(marks)
     # the chain has few weights: some chains with listed words and some without are enough
-    chosen = np.concatenate([np.flatnonzero((table.max(axis=1) > 0) == listed)[:most_chains] for listed in (True, False)])
+    order, has_listed = np.random.default_rng(0).permutation(len(table)), table.max(axis=1) > 0
+    chosen = np.concatenate([order[has_listed[order] == listed][:most_chains] for listed in (True, False)])
     emit, move = fit_chain(table[chosen], mark[chosen])
     x = np.concatenate([summary(tag(level, first, emit, move), first) for level, first, _ in tagged])
     curve = fit_curve(x, np.concatenate([labels for _, _, labels in tagged]).astype(float))

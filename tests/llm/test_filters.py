@@ -154,6 +154,17 @@ def test_toxic_words_are_learnt(spark):
     assert [(s["start"], s["end"]) for s in got[1002]["toxic_spans"]] == [(2, 12)]
 
 
+def test_chains_are_drawn_from_all_texts(monkeypatch):
+    # invented insults; texts that come first in the alphabet are shorter
+    texts = [f"{start}{i} {'w ' * n}{'zonk' if i % 2 else 'fine'}" for start, n in (("a", 5), ("z", 20)) for i in range(200)]
+    seen = []
+    fit_chain = toxicity.fit_chain
+    monkeypatch.setattr(toxicity, "fit_chain", lambda table, marks: seen.append(table) or fit_chain(table, marks))
+    toxicity.fit(texts, ["zonk" in t for t in texts], most_chains=40)
+    listed = seen[0][seen[0].max(axis=1) > 0]
+    assert len(listed) == 40 and set((listed >= 0).sum(axis=1).tolist()) == {7, 22}
+
+
 def test_toxicity_without_both_labels():
     for labels in ([], [True] * 5, [False] * 5):
         model = toxicity.fit([f"text {i}" for i in range(len(labels))], labels)
