@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ethospark.llm.arrow import add_columns, text_offsets
 from ethospark.llm.words import BY_SIGN, Words, mix, words
 
-#: Words that are tagged as one chain; longer texts are several chains.
+#: Words in a chain that the weights are fitted on, and in a row that is scored at once.
 CHAIN = 64
 #: Least log odds of a word for each level from 1 on; level 0 are all words not listed.
 LEVELS = np.array([1.0, 2.0, 3.0, 4.0])
@@ -95,22 +95,42 @@ def chains(level: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.where(inside, level[np.minimum(place, max(len(level) - 1, 0))] if len(level) else 0, -1).astype(np.int8), start, text_at
 
 
-def tag(level: np.ndarray, first: np.ndarray, emit: np.ndarray, move: np.ndarray) -> np.ndarray:
-    """Each word's chance of being toxic.
+def carried(weight: np.ndarray, opens: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """The odds of the toxic state at each word by all words before it in its text; 1 where a text opens.
 
-    Chains without a listed word differ in length only, so each length is computed once.
+    The words are cut into rows of equal length that advance side by side.  Each
+    row starts from the end of the one before, and is computed again until that end
+    no longer changes, so the cuts leave no trace.
     """
-    table, start, _ = chains(level, first)
-    out = np.zeros(len(level) + CHAIN)
-    lengths = (table >= 0).sum(axis=1)
-    plain = table.max(axis=1, initial=0) == 0
-    blank = np.where(np.arange(CHAIN) < np.arange(1, CHAIN + 1)[:, None], 0, -1)
-    usual = marginals(blank, emit, move)[0]
-    place = start[:, None] + np.arange(CHAIN)
-    for rows, chance in ((plain, usual[lengths[plain] - 1]), (~plain, marginals(table[~plain], emit, move)[0])):
-        inside = table[rows] >= 0
-        out[place[rows][inside]] = chance[inside]
-    return out[: len(level)]
+    rows = -(-len(weight) // CHAIN)
+    fill = rows * CHAIN - len(weight)
+    weights = np.pad(weight, (0, fill), constant_values=1).reshape(-1, CHAIN).T
+    first = np.pad(opens, (0, fill), constant_values=True).reshape(-1, CHAIN).T
+    out, start, end = np.ones((CHAIN, rows)), np.ones(rows), np.ones(rows)
+    todo = np.arange(rows)
+    while len(todo):
+        odds, own, new = start[todo], weights[:, todo], first[:, todo]
+        for t in range(CHAIN):
+            odds = np.where(new[t], 1, odds)
+            out[t, todo] = odds
+            odds = own[t] * odds
+            odds = (step[0, 1] + step[1, 1] * odds) / (step[0, 0] + step[1, 0] * odds)
+        end[todo] = odds
+        todo = 1 + np.flatnonzero(np.abs(end[:-1] - start[1:]) > 1e-12 * end[:-1])
+        start[todo] = end[todo - 1]
+    return out.T.ravel()[: len(weight)]
+
+
+def tag(level: np.ndarray, first: np.ndarray, emit: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """Each word's chance of being toxic, by all words of its text."""
+    opens, closes = np.zeros(len(level), bool), np.zeros(len(level), bool)
+    filled = np.diff(first) > 0
+    opens[first[:-1][filled]] = True
+    closes[first[1:][filled] - 1] = True
+    before, after = np.where(opens, 0, np.roll(level, 1)), np.where(closes, 0, np.roll(level, -1))
+    weight, step = np.exp(emit[0][before] + emit[1][level] + emit[2][after]), np.exp(move)
+    odds = weight * carried(weight, opens, step) * carried(weight[::-1], closes[::-1], step.T)[::-1]
+    return odds / (1 + odds)
 
 
 def summary(chance: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -133,6 +133,19 @@ def test_marginals_equal_enumeration():
     assert np.allclose(got, [*chain_by_enumeration(level, emit, move), 0, 0])
 
 
+def test_long_texts_are_one_chain():
+    rng = np.random.default_rng(2)
+    sizes = [0, 150, 1, 64, 0, 700, 65, 0]
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    level = rng.integers(0, 5, first[-1]) * (rng.random(first[-1]) < 0.2)
+    for move in (rng.normal(size=(2, 2)), np.array([[3.0, -3.0], [-3.0, 3.0]])):
+        emit = rng.normal(size=(3, 5))
+        got = toxicity.tag(level, first, emit, move)
+        want = [toxicity.marginals(level[None, a:b], emit, move)[0][0] for a, b in zip(first, first[1:]) if b > a]
+        assert np.allclose(got, np.concatenate(want), atol=1e-9)
+    assert len(toxicity.tag(level[:0], np.zeros(3, int), emit, move)) == 0
+
+
 def test_toxic_words_are_learnt(spark):
     # invented insults between invented words
     rng = np.random.default_rng(5)
