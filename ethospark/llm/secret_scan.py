@@ -28,7 +28,15 @@ RULES = [
     ),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 40),
+    (
+        # up to the END line, whatever stands between; without one, header lines and what looks like a key's body
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+        r"|\s*(?:[A-Za-z][A-Za-z-]*: [^\n]*\n\s*){0,20}[A-Za-z0-9+/=\s]*)",
+        0,
+        40,
+    ),
     ("github", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     ("google", r"AIza[A-Za-z0-9_-]+", 0, 39),
     ("slack", r"xox[abeprs]-[A-Za-z0-9-]+", 0, 20),

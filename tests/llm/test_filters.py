@@ -84,6 +84,21 @@ def test_secrets_and_ledger(spark, scratch):
     assert scanned() == 7
 
 
+def test_private_keys_with_header_lines(spark, scratch):
+    # made-up keys
+    body = "\n".join(["Ab1+" * 16] * 3000)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    line = lambda side, kind: f"-----{side} {kind}-----"
+    rsa, pgp = "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"
+    keys = [f"{line('BEGIN', rsa)}\n{headers}{body}\n{line('END', rsa)}", f"{line('BEGIN', pgp)}\nVersion: x 1.0 (y)\n\n{body}\n=a1B2\n{line('END', pgp)}",
+            f"{line('BEGIN', rsa)}\n{headers}{body}", f"{line('BEGIN', rsa)}\\n{'Ab1+' * 16}\\n{line('END', rsa)}"]
+    docs = spark.createDataFrame([(i, f"before {k}, after") for i, k in enumerate(keys)] + [(9, line("BEGIN", rsa) + " - and so on. " * 9000)], DOC)
+    found = secret_scan.find_secrets(docs, f"{scratch}/keys")
+    got = by_id(found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("secrets"))))
+    assert [got[i]["text"] for i in range(4)] == ["before [secret], after"] * 4
+    assert got[9]["secrets"] == []
+
+
 def test_redaction_merges_overlaps(spark, scratch):
     text = 'é token = "' + "0a" * 20 + '" and ' + "b" * 40 + " end"  # made up
     found = secret_scan.find_secrets(spark.createDataFrame([(1, text), (2, "plain"), (3, None)], DOC), f"{scratch}/l")
