@@ -84,9 +84,9 @@ def item_windows(items: list[str | None], texts: list[str | None], size: int) ->
 def find_windows(terms: np.ndarray, term_at: np.ndarray, places: np.ndarray, sought: Windows, slack: int):
     """(window, starts, near) for every window found in one row of the index.
 
-    ``near``: places where every word of the window stands at most ``slack``
-    words from where the phrase has it, counted from its rarest word.
-    ``starts``: those of them where the phrase stands word by word.
+    ``near``: places of the window's rarest word around which every other word
+    stands at most ``slack`` words from where the phrase has it.
+    ``starts``: where the phrase stands word by word, from its first word on.
     """
     at = np.minimum(np.searchsorted(terms, sought.terms), max(len(terms) - 1, 0))
     known = terms[at] == sought.terms if len(terms) else np.zeros(len(sought.terms), bool)
@@ -103,7 +103,7 @@ def find_windows(terms: np.ndarray, term_at: np.ndarray, places: np.ndarray, sou
         for offset, own in zip(order[1:], lists[1:]):
             starts = starts[own[np.minimum(np.searchsorted(own, starts + offset), len(own) - 1)] == starts + offset]
         if len(near):
-            yield k, starts, near
+            yield k, starts, near + order[0]
 
 
 def search_index(index: DataFrame, sought: Windows, slack: int = 2) -> DataFrame:

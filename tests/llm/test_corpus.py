@@ -67,6 +67,16 @@ def test_words_close_together_are_near(spark, scratch):
     assert got == {1: ([], ["a"]), 2: (["a"], ["a"]), 3: ([], []), 4: ([], [])}
 
 
+def test_near_words_at_the_start_belong_to_their_own_document(spark, scratch):
+    passage = [f"p{i}" for i in range(10)]
+    swapped = " ".join([passage[1], passage[0], *passage[2:]])
+    docs = spark.createDataFrame([(1, swapped), (2, "p0 p0 other"), (3, swapped), (4, "")], DOC)
+    decontaminate.build_index(docs.coalesce(1), f"{scratch}/start")
+    bench = spark.createDataFrame([("a", " ".join(passage))], "item_id string, text string")
+    got = {r["doc_id"]: r["near_items"] for r in decontaminate.find_benchmark(spark, f"{scratch}/start", bench).collect()}
+    assert got == {1: ["a"], 2: [], 3: ["a"], 4: []}
+
+
 def grams(text, size):
     w = split_words(text, r"[^\x20\x09-\x0D]+")
     return {tuple(w[i : i + size]) for i in range(max(len(w) - size, 0) + 1)} if w else set()
