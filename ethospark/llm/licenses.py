@@ -96,8 +96,8 @@ def find_licenses(
     for every place of a phrase, in order; ``matches``, an array of (``block``,
     ``label``, ``containment``) for every block that holds at least ``share``
     of a notice's words.  Block ``b`` holds the words from ``b * step`` on, twice
-    ``step`` of them, so any notice of up to ``step`` words lies whole in a
-    block.  Existing columns of these names are replaced.  A null or empty text
+    ``step`` of them or, for longer notices, as many more steps as it takes for
+    the notice to lie whole in a block wherever it stands.  Existing columns of these names are replaced.  A null or empty text
     has no words and empty arrays.  Other columns and repeated rows pass
     through.
     """
@@ -106,13 +106,15 @@ def find_licenses(
     order = word_order(words, "_words", sorted({w for x in split.values() for w in x}))
     rank = {w: i for i, w in enumerate(order)}
 
-    templates, rare = [], set()
+    by_steps: dict[int, list[tuple]] = {2: []}
+    rare = set()
     for notice, label in notices.items():
         own = sorted(set(split[notice]), key=rank.__getitem__)
         need = math.ceil(share * len(own) - 1e-9)
         prefix = own[: len(own) - need + 1]
         rare.update(prefix)
-        templates.append((label, own, need, prefix))
+        steps = max(2, 1 + math.ceil((len(split[notice]) - 1) / step))
+        by_steps.setdefault(steps, []).append((label, own, need, prefix))
     anchors = {p: min(split[p], key=rank.__getitem__) for p in phrases}
     rare.update(anchors.values())
 
@@ -129,10 +131,10 @@ def find_licenses(
 
         return F.sort_array(F.concat(*map(places, phrases)))
 
-    def block_matches(w: Column, at: Column) -> Column:
-        """Blocks around rare words against all notices."""
+    def block_matches(w: Column, at: Column, steps: int, templates: list[tuple]) -> Column:
+        """Blocks of so many steps around rare words against the notices that need them."""
         blocks = F.array_distinct(F.flatten(F.transform(at, lambda i: F.array(
-            F.floor(i / step).cast("int"), F.greatest(F.floor(i / step).cast("int") - 1, F.lit(0))))))
+            *[F.greatest(F.floor(i / step).cast("int") - k, F.lit(0)) for k in range(steps)]))))
 
         def compare(block: Column) -> Column:
             def against(own: Column) -> Column:
@@ -149,9 +151,9 @@ def find_licenses(
                     ))
                 return F.array_compact(F.array(*found))
 
-            return let(F.array_intersect(F.lit(order), part(w, block * step, 2 * step)), against)
+            return let(F.array_intersect(F.lit(order), part(w, block * step, steps * step)), against)
 
-        return F.array_sort(F.flatten(F.transform(blocks, compare)))
+        return F.flatten(F.transform(blocks, compare))
 
     near = words.withColumn("_at", F.when(
         F.arrays_overlap("_words", _strings(sorted(rare))),
@@ -162,7 +164,8 @@ def find_licenses(
     return near.withColumns({
         "n_words": F.size(w).cast("long"),
         "places": F.when(at.isNotNull(), phrase_places(w, at)).otherwise(none("array<struct<start:bigint,label:string>>")),
-        "matches": F.when(at.isNotNull(), block_matches(w, at)).otherwise(
+        "matches": F.when(at.isNotNull(), F.array_sort(F.concat(*[
+            block_matches(w, at, steps, own) for steps, own in by_steps.items() if own or len(by_steps) == 1]))).otherwise(
             none("array<struct<block:bigint,label:string,containment:double>>")),
     }).drop("_words", "_at")
 

@@ -60,6 +60,13 @@ def test_licence_places_and_notices(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_long_notices_are_found_wherever_they_stand(spark):
+    notices = {" ".join(f"{c}{i}" for i in range(n)): c for c, n in (("a", 20), ("b", 45), ("c", 150))}
+    docs = spark.createDataFrame([(k, "x " * k + " y ".join(notices) + " x" * 40) for k in range(0, 64, 7)], DOC)
+    for r in licenses.find_licenses(docs, notices=notices).collect():
+        assert {m["label"] for m in r["matches"] if m["containment"] == 1} == {"a", "b", "c"}
+
+
 def naive_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, rank, end) of the first three rules with Python's own search."""
     out = []
