@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ethospark.llm import bpe, decontaminate, jaccard, licenses, line_quality, secret_scan, token_files, toxicity, url_filter
+from ethospark.llm import bpe, byte_bpe, decontaminate, jaccard, licenses, line_quality, secret_scan, token_files, toxicity, url_filter
 from ethospark.sources.storage import work_folder
 
 
@@ -31,6 +31,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.encode_texts(_documents(spark, data_dir).select("doc_id", "text"), ranks, decoded=True).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as bit-packed token files, read them back and list each document's place and checksum."""
     out = f"{work_folder(spark, 'tokens')}/files"
