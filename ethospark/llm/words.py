@@ -28,11 +28,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def exact_bytes(separators: bytes) -> np.ndarray:
+    """A number for each byte: zero for separators."""
+    out = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ROOT)) | np.uint64(1)
+    out[np.frombuffer(separators, np.uint8)] = 0
+    return out
+
+
 def byte_numbers(separators: bytes) -> np.ndarray:
     """A number for each byte: zero for separators, the same for both cases of A-Z."""
-    out = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ROOT)) | np.uint64(1)
+    out = exact_bytes(separators)
     out[0x41:0x5B] = out[0x61:0x7B]
-    out[np.frombuffer(separators, np.uint8)] = 0
     return out
 
 
