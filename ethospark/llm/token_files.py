@@ -12,8 +12,8 @@ Layout of a file, all integers little-endian::
     newline
 
 Every id takes the fewest bits that hold the vocabulary's largest id, so any
-block unpacks by itself.  Files in name order hold the documents in ascending
-order.  They go through Spark's text writer, whose commits keep
+block unpacks by itself.  Files in order of the part and file numbers in their
+names hold the documents in ascending order.  They go through Spark's text writer, whose commits keep
 files of failed or repeated tasks out of the folder.
 """
 
@@ -179,7 +179,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     rows = checkpointed(files.mapInArrow(run, "path string, doc_id long, at long, n_tokens long, ids_crc32 long"))
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    part, number = (F.regexp_extract("path", r"/part-(\d+)-[^/]*?-c(\d+)[^/]*$", i).cast("long") for i in (1, 2))
+    before = Window.orderBy(part, number).rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("path").agg(F.sum("n_tokens").alias("ids"))
     first = totals.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
     return rows.join(first, "path").select("doc_id", (F.col("first") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")

@@ -78,3 +78,9 @@ def test_token_files_hold_the_corpus_in_order(spark, library, scratch):
         assert (found[key]["start"], found[key]["n_tokens"], found[key]["ids_crc32"]) == (at, len(ids), zlib.crc32(ids))
         at += len(ids)
     assert len(found) == len(texts)
+
+
+def test_more_than_a_thousand_files_of_one_task_keep_their_order(spark, library, scratch):
+    docs = spark.range(1100).selectExpr("id as doc_id", "'a' as text").coalesce(1)
+    token_files.write_token_files(docs, f"{scratch}/t", VOCABULARY, file_ids=1)
+    assert [r["start"] for r in token_files.read_token_files(spark, f"{scratch}/t").orderBy("doc_id").collect()] == list(range(0, 2200, 2))
