@@ -92,7 +92,7 @@ def read_arc(arcs: DataFrame, content: str = "content") -> DataFrame:
             for i, file in enumerate(batch.column(content)):
                 for k, r in enumerate(arc_records(file.as_py() or b"")):
                     head, payload = None, r["block"]
-                    if r["url"].startswith(("http:", "https:")) and payload.startswith(b"HTTP/"):
+                    if r["url"].lower().startswith(("http:", "https:")) and payload.startswith(b"HTTP/"):
                         head, _, payload = payload.partition(b"\r\n\r\n")
                     owners.append(i)
                     rows.append({"record": k, "url": r["url"], "ip": r["ip"], "date": iso_date(r["date"]), "mime": r["mime"],
@@ -121,14 +121,17 @@ def _batch(batch: pa.RecordBatch, owners: list[int], rows: list[dict], kept: lis
 def mark_revisits(records: DataFrame, key: str, least_bytes: int = 0) -> DataFrame:
     """``records`` with ``refers_to``: the smallest ``key`` with the same payload, null for that record itself.
 
-    Payloads under ``least_bytes`` are never shared.  Only keys and digests
-    are grouped; groups of one are dropped before they meet the payloads.
+    Payloads under ``least_bytes`` are never shared, and records without a key
+    refer to none.  Only keys and digests are grouped; groups of one are dropped
+    before they meet the payloads.  A column already named ``refers_to`` is replaced.
     """
     large = records.where(F.col("payload_bytes") >= least_bytes)
-    groups = large.groupBy("payload_digest").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    shared = groups.where("_n > 1").drop("_n")
-    later = (F.col("payload_bytes") >= least_bytes) & (F.col(key) != F.col("_first"))
-    return records.drop("refers_to").join(shared, "payload_digest", "left").withColumn("refers_to", F.when(later, F.col("_first"))).drop("_first")
+    groups = large.groupBy(F.col("payload_digest").alias("digest")).agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("n"))
+    rows = records.drop("refers_to")
+    record = rows.select(F.struct("*").alias("record"))
+    joined = record.join(groups.where("n > 1"), F.col("record.payload_digest") == F.col("digest"), "left")
+    later = (F.col("record.payload_bytes") >= least_bytes) & (F.col(f"record.{key}") != F.col("first"))
+    return joined.select("record.*", F.when(later, F.col("first")).alias("refers_to"))
 
 
 def warc_record(row: dict, key: str) -> bytes:
@@ -202,7 +205,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             for file in batch.column("content"):
                 rows = []
                 for fields, block in warc_records(file.as_py()):
-                    payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+                    payload = block.partition(b"\r\n\r\n")[2] if fields.get("Content-Type", "").startswith("application/http") else block
                     if fields["WARC-Type"] == "revisit":
                         size, digest = int(fields["Source-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     else:

@@ -205,6 +205,15 @@ def test_arc_to_warc_round_trip(spark, scratch):
     assert got[9]["date"] == "2001-01-01T00:00:00Z" and got[1]["url"] == "http://a.test/with space/1"
 
 
+def test_web_addresses_in_any_case_and_records_without_a_key(spark, scratch):
+    page = b"HTTP/1.0 200 OK\r\n\r\nsame"
+    files = [(1, arc_record(b"HTTPS://a.test/", page)), (None, arc_record(b"Http://b.test/", page)), (2, arc_record(b"dns:a.test", b"HTTP/ no page"))]
+    records = warc.read_arc(spark.createDataFrame(files, "key long, content binary"))
+    warc.write_warc(warc.mark_revisits(records.selectExpr("*", "1 as first"), "key"), f"{scratch}/w", "key")
+    got = {r["source_key"]: (r["record_type"], r["payload_bytes"], r["refers_to"]) for r in warc.read_warc(spark, f"{scratch}/w").collect()}
+    assert got == {"1": ("response", 4, None), None: ("response", 4, None), "2": ("resource", 13, None)}
+
+
 def test_cut_arc_is_refused():
     with pytest.raises(ValueError, match="cut short"):
         list(warc.arc_records(arc_record(b"http://a.test/", b"x" * 50)[:-20]))
