@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ethospark.operators import evaluation as ev
 from ethospark.operators.intervals import filter_labeled as _filter_labeled
-from ethospark.plans.io import write_json
+from ethospark.plans.io import write_and_read_parquet, write_json, write_parquet
 from ethospark.sources.storage import checkpointed, work_folder
+from ethospark.sources.submissions import INTERVAL_ALIASES, parsed_lines
 from ethospark.sources.tables import read_annotations, read_predictions, read_table
 
 
@@ -104,3 +106,25 @@ def evaluate_submission(spark: SparkSession, data_dir: str, out_dir: str | None
     write_json(results, f"{out_dir}/results", ["run_id"])
     write_json(ev.best_videos(results), f"{out_dir}/best_videos", ["run_id"])
     return results
+
+
+def score_submission_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scoring job: read submission files with differing headers and score each by frame F1.
+
+    Valid lines are written as typed intervals to ``out_dir/intervals`` and
+    all others with their place to ``out_dir/rejected_lines`` (by default in a
+    new folder under the checkpoint folder).  One row per file with the number of data
+    lines, of valid and of rejected ones; the score is null without valid lines.
+    """
+    out_dir = out_dir or work_folder(spark, "submission-files")
+    lines = read_table(spark, data_dir, "submission_lines")
+    parsed = write_and_read_parquet(parsed_lines(lines), f"{out_dir}/lines")
+    preds = write_and_read_parquet(parsed.where("valid").select(
+        F.col("line_id").alias("pred_id"), F.col("source_file").alias("run_id"), *INTERVAL_ALIASES), f"{out_dir}/intervals")
+    write_parquet(parsed.where("not valid").select(*lines.columns), f"{out_dir}/rejected_lines")
+    counts = parsed.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("valid"))
+    scores = ev.frame_fbeta(read_annotations(spark, data_dir), preds, read_table(spark, data_dir, "videos"))
+    files = lines.select("source_file").distinct()
+    joined = files.join(counts, "source_file", "left").join(scores.withColumnRenamed("run_id", "source_file"), "source_file", "left")
+    n_lines, n_valid = F.coalesce("lines", F.lit(0)), F.coalesce("valid", F.lit(0))
+    return joined.select("source_file", n_lines.alias("n_lines"), n_valid.alias("n_valid"), (n_lines - n_valid).alias("n_rejected"), "score")
