@@ -29,7 +29,11 @@ def text_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with at most ``limit`` bytes of text, or a single row."""
+    """Consecutive parts of a batch with at most ``limit`` bytes of text, or a single row.
+
+    Memory of earlier batches goes back to the system first, as each worker would else keep its largest amount.
+    """
+    pa.default_memory_pool().release_unused()
     at = text_offsets(batch.column(text))[1]
     start = 0
     while start < batch.num_rows:

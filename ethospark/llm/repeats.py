@@ -38,6 +38,8 @@ BY_SPACE_EXACT = exact_bytes(b" \t\n\x0b\x0c\r")
 LEAST_WORDS = 12
 #: Cells of a tile matrix, unless one tile alone has more.
 CELLS = 1 << 20
+#: Text searched at once; a word takes about 100 bytes while it is.
+SLICE_BYTES = 1 << 20
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -166,7 +168,7 @@ def find_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SLICE_BYTES):
                 own, parts = run_parts(piece.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("mark").take(pa.array(own)), *map(pa.array, parts)], names=["mark", "period", "start", "end"])
