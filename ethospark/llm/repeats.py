@@ -190,7 +190,8 @@ def find_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     found = spark.read.parquet(path)
     runs = F.transform(F.coalesce("found", F.array()), lambda r: F.struct(r["start"], r["length"], r["period"]))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "runs"]).alias("row"), mark.alias("mark"))
-    return rows.join(found, "mark", "left").select("row.*", runs.alias("runs"))
+    # runs grow with the texts, so the join is the same for tables of any size
+    return rows.join(found.hint("merge"), "mark", "left").select("row.*", runs.alias("runs"))
 
 
 def collapsed(text: Column, runs: Column) -> Column:
