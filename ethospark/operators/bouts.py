@@ -39,14 +39,14 @@ def frames_to_bouts(decided: DataFrame, gap: int = 20, min_duration: int = 1,
     )
 
 
-def split_long_bouts(bouts: DataFrame, max_len: int = 200) -> DataFrame:
-    """Cut bouts into consecutive pieces of at most ``max_len`` frames."""
+def split_long_bouts(bouts: DataFrame, max_len: int = 200, keys: list[str] = PAIR) -> DataFrame:
+    """Cut bouts, told apart by ``keys``, into consecutive pieces of at most ``max_len`` frames."""
     starts = F.sequence(F.col("start_frame"), F.col("stop_frame") - 1, F.lit(max_len).cast("bigint"))
     pieces = bouts.where(F.col("start_frame") < F.col("stop_frame")).select(
-        *PAIR, "action", "stop_frame", F.posexplode(starts).alias("piece", "s")
+        *keys, "action", "stop_frame", F.posexplode(starts).alias("piece", "s")
     )
     return pieces.select(
-        *PAIR, "action",
+        *keys, "action",
         F.col("s").alias("start_frame"),
         F.least(F.col("s") + max_len, F.col("stop_frame")).alias("stop_frame"),
         F.col("piece").cast("int").alias("piece"),

@@ -177,9 +177,13 @@ def labeled_intervals(annotations: DataFrame, videos_raw: DataFrame) -> DataFram
 
 def build_frame_labels(annotations: DataFrame, videos_raw: DataFrame) -> DataFrame:
     """One label row per frame of each allowed interval, stop inclusive."""
-    iv = labeled_intervals(annotations, videos_raw).where(F.col("start_frame") <= F.col("stop_frame"))
+    return interval_frames(labeled_intervals(annotations, videos_raw))
+
+
+def interval_frames(intervals: DataFrame, more: list[str] = ()) -> DataFrame:
+    """One label row per frame of each interval, stop inclusive, with the columns ``more`` repeated."""
     s, e = F.col("start_frame"), F.col("stop_frame")
-    return iv.select(
+    return intervals.where(s <= e).select(
         "video_id",
         F.explode(F.sequence(s, e)).alias("frame"),
         F.col("agent_id").cast("int").alias("agent_id"),
@@ -187,6 +191,7 @@ def build_frame_labels(annotations: DataFrame, videos_raw: DataFrame) -> DataFra
         F.col("action").alias("behavior"),
         s.alias("interval_start"),
         e.alias("interval_stop"),
+        *more,
     ).withColumn(
         "frame_position",
         (F.col("frame") - F.col("interval_start"))

@@ -31,12 +31,12 @@ def ensemble_scores(probs: DataFrame, method: str = "max") -> DataFrame:
     )
 
 
-def decide_actions(ensembled: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """Most probable class per key, kept when its probability reaches threshold."""
+def decide_actions(ensembled: DataFrame, threshold: float = 0.05, more: list[str] = ()) -> DataFrame:
+    """Most probable class per key (and the columns ``more``), kept when its probability reaches threshold."""
     out = ensembled.select(
-        *SCORE_KEY, argmax(F.col("probs")).alias("class_id"), F.array_max("probs").alias("confidence")
+        *more, *SCORE_KEY, argmax(F.col("probs")).alias("class_id"), F.array_max("probs").alias("confidence")
     ).where(F.col("confidence") >= threshold)
-    return out.select(*SCORE_KEY, "class_id", action_name(F.col("class_id")).alias("action"), "confidence")
+    return out.select(*more, *SCORE_KEY, "class_id", action_name(F.col("class_id")).alias("action"), "confidence")
 
 
 def confidence_summary(probs: DataFrame, threshold: float = 0.05) -> DataFrame:

@@ -29,14 +29,18 @@ WEIGHTS = "_class_weights"
 PRED_COLUMNS = ["model", *KEYS, "class_id", "predicted", "probs"]
 
 
-def fit_models(train: DataFrame, model_dir: str, estimators: dict | None = None) -> dict[str, str]:
+def fit_models(train: DataFrame, model_dir: str, estimators: dict | None = None,
+               real: DataFrame | None = None) -> dict[str, str]:
     """Fit each estimator on class-weighted rows and save it; returns name -> path.
 
-    Weights are the balanced class weights N / (K n_c) of ``train``; they are
-    saved beside the models, whose probabilities are corrected by them.
+    Rows get the balanced class weights N / (K n_c) of ``train``, so the models learn
+    from equal classes.  Saved beside them are the balanced weights of ``real``: rows with the
+    class shares to expect (``train``, unless classes were oversampled).
+    Dividing probabilities by these gives each class its real share again.
     """
     weights = checkpointed(BL.balanced_weights(train))
-    write_json(weights.select("class_id", "weight").coalesce(1), f"{model_dir}/{WEIGHTS}")
+    saved = weights if real is None else BL.balanced_weights(real)
+    write_json(saved.select("class_id", "weight").coalesce(1), f"{model_dir}/{WEIGHTS}")
     weighted = M.with_class_weights(train, weights).persist()
     paths = {}
     try:
@@ -50,7 +54,7 @@ def fit_models(train: DataFrame, model_dir: str, estimators: dict | None = None)
 
 
 def saved_weights(spark: SparkSession, path: str) -> list[float] | None:
-    """The class weights, by class id, that the model saved at ``path`` was fitted with, if they were saved."""
+    """The class weights, by class id, that correct the probabilities of the model saved at ``path``, if they were saved."""
     folder = f"{path.rstrip('/').rsplit('/', 1)[0]}/{WEIGHTS}"
     if not exists(spark, folder):
         return None
@@ -206,7 +210,7 @@ def run_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     rows, report = smote(train, BL.smote_plan(train, ratio), k, seed)
     rows = checkpointed(rows.drop("synthetic").withColumn("frame_position", F.lit(0.0)))
     write_json(report.coalesce(1), f"{out_dir}/smote_unmet")
-    paths = fit_models(rows, f"{out_dir}/models", estimators)
+    paths = fit_models(rows, f"{out_dir}/models", estimators, real=train)
     logits = checkpointed(score_candidates(valid.select(*KEYS, "class_id", "features"), paths, [*KEYS, "class_id"]))
     as_scores = logits.select(
         "model", F.lit("validation").alias("split"), F.col("class_id").alias("label"), "logits"
