@@ -64,9 +64,17 @@ def test_bouts_from_stream_equal_batch(spark, small_dir, scratch):
     shuffled = scores.orderBy("score_id").sample(fraction=1.0, seed=1)
     src = f"{scratch}/src"
     split_files(spark, shuffled.orderBy((shuffled.score_id * 7919) % 1009), src, 5)
-    out = f"{scratch}/out"
-    SB.ensemble_stream(spark, src, out, max_files_per_trigger=2)
-    got = SB.read_bouts(spark, out)
-    decided = decide_actions(ensemble_scores(softmax_scores(scores)))
-    want = split_long_bouts(frames_to_bouts(decided)).drop("piece")
+    staged, out = f"{scratch}/stage", f"{scratch}/out"
+    os.makedirs(staged)
+    ensembles = ensemble_scores(softmax_scores(scores))
+    want = split_long_bouts(frames_to_bouts(decide_actions(ensembles))).drop("piece")
+    for arrived, most in ((2, 50), (4, 1), (5, 50)):  # stopped and resumed, with a base in between
+        for i in range(arrived):
+            if not os.path.exists(f"{staged}/part-{i:02d}.parquet"):
+                os.link(f"{src}/part-{i:02d}.parquet", f"{staged}/part-{i:02d}.parquet")
+        SB.ensemble_stream(spark, staged, out, max_files_per_trigger=1, most_batches=most)
+    assert SB.newest_base(spark, out) == 3
+    assert not os.path.exists(f"{out}/_checkpoints/ensemble/state")
+    got, found = SB.read_bouts(spark, out), SB.read_ensemble(spark, out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert found.exceptAll(ensembles).count() == 0 and ensembles.exceptAll(found).count() == 0
