@@ -237,19 +237,24 @@ def contracted(links: DataFrame, held: int) -> DataFrame:
 def components(links: DataFrame, held: int = 1 << 20) -> DataFrame:
     """The smallest key that each key of the links (``a``, ``b``) is connected with: ``key``, ``component``.
 
-    In each round a link to a key that has smaller neighbours moves on to the
-    smallest of them.  Then the links of each larger key meet in one task, which
-    replaces all that it has by stars.  The sum of all keys in links falls until
-    only stars are left.  Many keys may be linked to the same one: Spark can split
-    that join.  A task takes about ``held`` links at a time.
+    Links that repeat each other are contracted first.  In each round a link to a
+    key that has smaller neighbours moves on to the smallest of them.  Then the
+    links of each larger key meet in one task, which replaces all that it has by
+    stars.  The sum of all keys in links falls until only stars are left.  Many keys may be linked to the same one: Spark can split
+    that join.  A task takes about ``held`` links at a time; tables of few links
+    are written by few tasks, as each round would else leave a file per shuffle partition.
     """
+    def settled(moved: DataFrame, count: int | None = None) -> DataFrame:
+        stars = contracted(moved.repartition("a").sortWithinPartitions("a"), held)
+        return checkpointed(stars if count is None else stars.coalesce(1 + 8 * count // held))
+
     downward = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = checkpointed(downward)
-    state = None
+    edges = settled(downward)
+    state = edges.agg(F.count(F.lit(1)), F.sum(F.col("a").cast("decimal(38,0)") + F.col("b"))).first()
     while True:
         least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
         moved = edges.join(least, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
-        edges = checkpointed(contracted(moved.repartition("a").sortWithinPartitions("a"), held))
+        edges = settled(moved, state[0])
         now = edges.agg(F.count(F.lit(1)), F.sum(F.col("a").cast("decimal(38,0)") + F.col("b"))).first()
         if now == state:
             return edges.select(F.col("a").alias("key"), F.col("b").alias("component")).unionByName(
