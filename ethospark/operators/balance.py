@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ethospark.functions.random import normal_of, row_hash, uniform, uniform_of
 from ethospark.functions.vocab import BEHAVIOURS, class_frame
 from ethospark.operators.scan import dense_rank_index, repeat_rows
+from ethospark.operators.selection import with_first
 
 ROW_KEY = ["video_id", "frame", "agent_id", "target_id"]
 # Hash buckets per class when numbering a class's rows (bounds one window partition).
@@ -140,12 +141,9 @@ def ordered_split(feats: DataFrame, val_fraction: float = 0.2,
     """The first floor(N (1 - val_fraction)) rows in ``order`` are 'train'."""
     import math
 
-    order = list(order)
-    n = feats.count()
-    cut = math.floor(n * (1 - val_fraction))
-    bucket = F.struct(F.col(order[0]), F.floor(F.col(order[1]) / F.lit(4096)))
-    idx = dense_rank_index(feats, [], bucket, [F.col(c) for c in order])
-    return idx.withColumn("split", F.when(F.col("idx") < cut, "train").otherwise("validation")).drop("idx")
+    cut = math.floor(feats.count() * (1 - val_fraction))
+    placed = with_first(feats, list(order), cut, "_first")
+    return placed.withColumn("split", F.when(F.col("_first"), "train").otherwise("validation")).drop("_first")
 
 
 def balanced_resample(feats: DataFrame, n_draws: int | None = None, seed: int = 42) -> DataFrame:
@@ -188,10 +186,11 @@ def balanced_resample(feats: DataFrame, n_draws: int | None = None, seed: int =
 def sample_rows(df: DataFrame, n: int = 10000, seed: int = 42, key: str = "score_id") -> DataFrame:
     """Exactly min(n, rows) rows without replacement, each equally likely.
 
-    Rows are ranked by a keyed uniform and the first n kept; each partition
-    keeps at most n candidates before the final merge.
+    The rows with the n smallest keyed uniforms are kept.  The n-th of these is found
+    by counting, so no rows are sorted or gathered, however large n is.
     """
-    return df.withColumn("_u", uniform(seed, F.col(key))).orderBy("_u", key).limit(n).drop("_u")
+    drawn = with_first(df.withColumn("_u", uniform(seed, F.col(key))), ["_u", key], n, "_first")
+    return drawn.where("_first").drop("_u", "_first")
 
 
 def jitter_features(feats: DataFrame, seed: int = 42, noise: float = 0.05, scale: float = 0.05,
@@ -205,8 +204,8 @@ def jitter_features(feats: DataFrame, seed: int = 42, noise: float = 0.05, scale
     h = F.col("_h")
     v = F.col(col)
     n = F.size(v)
-    mean = F.aggregate(v, F.lit(0.0), lambda a, x: a + x) / n
-    sd = F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / n)
+    c = c.withColumn("_m", F.aggregate(v, F.lit(0.0), lambda a, x: a + x) / n)
+    sd = F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + (x - F.col("_m")) * (x - F.col("_m"))) / n)
     factor = F.lit(1.0 - scale) + F.lit(2 * scale) * uniform_of(h, stream=99)
     c = c.withColumn("_sd", sd).withColumn("_f", factor)
     noisy = F.transform(
@@ -214,7 +213,7 @@ def jitter_features(feats: DataFrame, seed: int = 42, noise: float = 0.05, scale
         lambda x, i: (x + F.lit(noise) * F.col("_sd") * normal_of(h, i, stream=1)) * F.col("_f")
         + F.when(i < 12, F.lit(position_sd) * normal_of(h, i, stream=2)).otherwise(F.lit(0.0)),
     )
-    return c.withColumn(col, noisy).drop("_sd", "_f", "_h", "copy")
+    return c.withColumn(col, noisy).drop("_m", "_sd", "_f", "_h", "copy")
 
 
 VOCAB = BEHAVIOURS

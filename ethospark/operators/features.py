@@ -111,12 +111,13 @@ def frame_animals(kin: DataFrame) -> DataFrame:
     """(video_id, frame, animals): the tracked animals at each frame.
 
     ``animals`` is an array of (mouse_id, x, y, kin) with ``kin`` the ten
-    kinematic statistics; its length is bounded by the animals of a video.
+    kinematic statistics, or null for plain tracks, which have none; its length is
+    bounded by the animals of a video.
     """
+    measured = KIN_NAMES[0] in kin.columns
+    stats = F.array(*[F.col(n) for n in KIN_NAMES]) if measured else F.lit(None).cast("array<double>")
     return kin.groupBy("video_id", "frame").agg(
-        F.collect_list(
-            F.struct("mouse_id", "x", "y", F.array(*[F.col(n) for n in KIN_NAMES]).alias("kin"))
-        ).alias("animals")
+        F.collect_list(F.struct("mouse_id", "x", "y", stats.alias("kin"))).alias("animals")
     )
 
 

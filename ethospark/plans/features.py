@@ -23,6 +23,11 @@ def animals_by_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.frame_animals(FT.kinematic_features(tracks(spark, data_dir)))
 
 
+def points_by_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked animals at each frame without their kinematics."""
+    return FT.frame_animals(tracks(spark, data_dir))
+
+
 def score_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct candidate keys of the frame-score table."""
     fs = T.read_table(spark, data_dir, "frame_scores")
@@ -36,13 +41,13 @@ def kinematic_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions, distance and bearing per candidate frame and pair."""
-    parts = FT.with_frame_parts(score_keys(spark, data_dir), animals_by_frame(spark, data_dir))
+    parts = FT.with_frame_parts(score_keys(spark, data_dir), points_by_frame(spark, data_dir))
     return FT.spatial_columns(parts)
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and bearing where both animals are tracked, else zeros."""
-    parts = FT.with_frame_parts(score_keys(spark, data_dir), animals_by_frame(spark, data_dir))
+    parts = FT.with_frame_parts(score_keys(spark, data_dir), points_by_frame(spark, data_dir))
     return FT.interaction_columns(parts)
 
 
