@@ -244,9 +244,11 @@ def components(links: DataFrame, held: int = 1 << 20) -> DataFrame:
     that join.  A task takes about ``held`` links at a time; tables of few links
     are written by few tasks, as each round would else leave a file per shuffle partition.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
+
     def settled(moved: DataFrame, count: int | None = None) -> DataFrame:
         stars = contracted(moved.repartition("a").sortWithinPartitions("a"), held)
-        return checkpointed(stars if count is None else stars.coalesce(1 + 8 * count // held))
+        return checkpointed(stars if count is None else stars.coalesce(max(cores, 8 * count // held)))
 
     downward = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = settled(downward)
