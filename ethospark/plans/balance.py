@@ -122,6 +122,18 @@ def smote(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int
     return rows
 
 
+def smote_seed_report(spark: SparkSession, data_dir: str, k: int = 3, ratio: float = 0.3, seed: int = 42) -> DataFrame:
+    """Per class, the seeds that SMOTE could use, the rows it added and dropped, and the quota left unmet."""
+    from ethospark.operators import neighbors as NB
+    from ethospark.operators import oversample as OS
+    from ethospark.sources.storage import checkpointed
+
+    train = training_split(spark, data_dir).where("split = 'train'").drop("split", "frame_position")
+    plan = checkpointed(BL.smote_plan(train, ratio))
+    near = checkpointed(NB.class_neighbors(train, k))
+    return OS.seed_report(train, plan, near, OS.smote(train, plan, k, seed, near)[1])
+
+
 def synthetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, all-zero and extreme counts of synthetic vectors per class."""
     from ethospark.operators.oversample import synthetic_audit as audit

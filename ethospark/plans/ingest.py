@@ -10,6 +10,7 @@ from ethospark.functions.vocab import is_body_part
 from ethospark.plans.io import write_and_read_parquet, write_json, write_parquet
 from ethospark.sources.storage import work_folder
 from ethospark.sources import tables as T
+from ethospark.sources.label_files import read_label_files
 from ethospark.sources.trial_logs import parse_logs, trial_rows
 
 
@@ -84,6 +85,28 @@ def migrate_legacy_frame_labels(spark: SparkSession, data_dir: str, out_dir: str
     return out
 
 
+def import_label_files(spark: SparkSession, path: str, out_dir: str | None = None, folders: str = "") -> DataFrame:
+    """Frame labels of all CSV files below ``path``, whatever names their headers use.
+
+    Rows are validated and conformed like those of the legacy table; a file whose
+    header lacks a column has no valid rows.  Writes to ``out_dir`` (by default a
+    new folder under the checkpoint folder) all rows under ``frame_labels``, where
+    ``valid=false`` is the quarantine with each row's fields as read, and the rows
+    read and valid per file under ``frame_labels_report``.  Returns the valid rows
+    with their ``file`` and the columns that ``folders`` names (see
+    ``read_label_files``); repeated rows are kept.
+    """
+    out_dir = out_dir or work_folder(spark, "label-files")
+    raw = read_label_files(spark, path, folders)
+    own = [c for c in raw.columns if c not in T.LEGACY_RAW_COLUMNS + ["file", "file_mtime", "fields", "recognised"]]
+    valid = F.col("recognised") & T.legacy_row_valid()
+    rows = raw.select("file", *own, *T.legacy_label_columns(valid), F.when(~valid, F.col("fields")).alias("fields"), valid.alias("valid"))
+    stored = write_and_read_parquet(rows, f"{out_dir}/frame_labels", ["valid"])
+    counts = stored.groupBy("file").agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("valid").alias("rows_valid"))
+    write_json(counts, f"{out_dir}/frame_labels_report")
+    return stored.where("valid").drop("fields", "valid")
+
+
 def latest_legacy_frame_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed rows of the newest legacy frame-label file."""
     return T.latest_legacy_labels(T.read_table(spark, data_dir, "legacy_frame_labels"))

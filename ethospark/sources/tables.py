@@ -168,6 +168,7 @@ def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # legacy frame labels
 
+LEGACY_RAW_COLUMNS = ["video", "Frame", "agent", "target", "Behaviour"]
 LEGACY_COLUMNS = ["source_file", "video_id", "frame", "agent_id", "target_id", "behavior"]
 
 
@@ -179,22 +180,21 @@ def legacy_row_valid() -> F.Column:
     return F.coalesce(video.rlike(r"^[0-9]+$") & video.try_cast("bigint").isNotNull() & finite, F.lit(False))
 
 
-def legacy_validity(legacy: DataFrame) -> DataFrame:
-    """Legacy rows in the standard columns with a ``valid`` flag.
-
-    The frame of a valid row is its number rounded down.
-    """
-    valid = legacy_row_valid()
-    return legacy.select(
-        "source_file",
+def legacy_label_columns(valid: F.Column) -> list[F.Column]:
+    """The standard columns of legacy rows; only valid ones have a video and a frame, its number rounded down."""
+    return [
         F.when(valid, F.trim(F.col("video")).try_cast("bigint")).alias("video_id"),
         F.when(valid, F.floor(F.col("Frame").try_cast("double"))).cast("bigint").alias("frame"),
         mouse_number(F.col("agent")).alias("agent_id"),
         mouse_number(F.col("target")).alias("target_id"),
         F.col("Behaviour").alias("behavior"),
-        valid.alias("valid"),
-        "file_mtime",
-    )
+    ]
+
+
+def legacy_validity(legacy: DataFrame) -> DataFrame:
+    """Legacy rows in the standard columns with a ``valid`` flag."""
+    valid = legacy_row_valid()
+    return legacy.select("source_file", *legacy_label_columns(valid), valid.alias("valid"), "file_mtime")
 
 
 def conform_legacy_labels(legacy: DataFrame) -> DataFrame:
