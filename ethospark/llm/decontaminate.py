@@ -59,11 +59,13 @@ def build_index(docs: DataFrame, out: str, doc_id: str = "doc_id", text: str = "
 
 
 class Windows(NamedTuple):
-    """Windows of benchmark items: distinct words, each window's words by number (-1 beyond its end), and items."""
+    """Windows of benchmark items, as ranges of the items' words, so that memory grows with words and not with windows times size."""
 
-    terms: np.ndarray
-    rows: np.ndarray
+    terms: np.ndarray  # the distinct words
+    words: np.ndarray  # the words of all items one after the other, by their place in terms
+    starts: np.ndarray  # per window, its first word in words
     sizes: np.ndarray
+    owners: np.ndarray  # per window, its item's place in items
     items: list[str | None]
 
 
@@ -71,14 +73,11 @@ def item_windows(items: list[str | None], texts: list[str | None], size: int) ->
     """All runs of ``size`` words; an item with fewer words, but not none, is one window."""
     w = words(pa.array(texts, pa.string()), BY_SIGN)
     terms, number = np.unique(w.hash, return_inverse=True)
-    rows, owners = [], []
-    for item, a, b in zip(items, w.first, w.first[1:]):
-        for i in range(a, max(b - size, a) + 1 if b > a else a):
-            row = number[i : min(i + size, b)]
-            rows.append(np.pad(row, (0, size - len(row)), constant_values=-1))
-            owners.append(item)
-    table = np.array(rows, np.int64).reshape(-1, size)
-    return Windows(terms, table, (table >= 0).sum(axis=1), owners)
+    counts = np.diff(w.first)
+    each = np.where(counts > 0, np.maximum(counts - size, 0) + 1, 0)
+    owners = np.repeat(np.arange(len(counts), dtype=np.int32), each)
+    starts = np.arange(len(owners)) + np.repeat(w.first[:-1] - np.cumsum(each) + each, each)
+    return Windows(terms, number.astype(np.int32), starts.astype(np.int32), np.minimum(counts, size).astype(np.int32)[owners], owners, items)
 
 
 def find_windows(terms: np.ndarray, term_at: np.ndarray, places: np.ndarray, sought: Windows, slack: int):
@@ -90,11 +89,12 @@ def find_windows(terms: np.ndarray, term_at: np.ndarray, places: np.ndarray, sou
     """
     at = np.minimum(np.searchsorted(terms, sought.terms), max(len(terms) - 1, 0))
     known = terms[at] == sought.terms if len(terms) else np.zeros(len(sought.terms), bool)
-    count = np.append(np.where(known, term_at[at + 1] - term_at[at] if len(terms) else 0, 0), np.iinfo(np.int64).max)
-    sizes = count[sought.rows]
-    for k in np.flatnonzero((sizes > 0).all(axis=1)):
-        order = np.argsort(sizes[k, : sought.sizes[k]], kind="stable")
-        lists = [places[term_at[i] : term_at[i + 1]].astype(np.int64) for i in at[sought.rows[k, order]]]
+    count = np.where(known, term_at[at + 1] - term_at[at] if len(terms) else 0, 0)
+    absent = np.append(0, np.cumsum(count[sought.words] == 0))
+    for k in np.flatnonzero(absent[sought.starts + sought.sizes] == absent[sought.starts]):
+        phrase = sought.words[sought.starts[k] : sought.starts[k] + sought.sizes[k]]
+        order = np.argsort(count[phrase], kind="stable")
+        lists = [places[term_at[i] : term_at[i + 1]].astype(np.int64) for i in at[phrase[order]]]
         near = lists[0] - order[0]
         for offset, own in zip(order[1:], lists[1:]):
             next_one = np.searchsorted(own, near + offset - slack)
@@ -118,14 +118,15 @@ def search_index(index: DataFrame, sought: Windows, slack: int = 2) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):  # one at a time, as a row holds megabytes
+                row = batch.slice(i, 1).to_pylist()[0]
                 doc_at, counts = np.frombuffer(row["doc_at"], "<i4"), np.frombuffer(row["n_words"], "<i4")
                 spans: dict[int, list[tuple[int, int]]] = {}
                 exact: dict[int, set] = {}
                 close: dict[int, set] = {}
                 found = find_windows(*(np.frombuffer(row[c], t) for c, t in (("terms", "<u8"), ("term_at", "<i4"), ("places", "<i4"))), sought, slack)
                 for k, starts, near in found:
-                    item, size = sought.items[k], int(sought.sizes[k])
+                    item, size = sought.items[sought.owners[k]], int(sought.sizes[k])
                     for d in np.unique(np.searchsorted(doc_at, near, side="right") - 1).tolist():
                         close.setdefault(d, set()).add(item)
                     owners = np.searchsorted(doc_at, starts, side="right") - 1
@@ -176,7 +177,7 @@ def covered_words(spans: Column) -> Column:
 
 def find_benchmark(
     spark: SparkSession, index_path: str, benchmark: DataFrame, item_id: str = "item_id", text: str = "text",
-    size: int = 10, slack: int = 2, part_bytes: int = 32 << 20,
+    size: int = 10, slack: int = 2, part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """What each document of a stored index holds of a benchmark.
 

@@ -240,3 +240,13 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert sorted(got) == [*range(60), 100, 104, 105, 106]
     assert got[106].endswith(" [secret]") and got[3] == rows[3][1]
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == set(got)
+
+
+@pytest.mark.parametrize("size", [1, 3, 10])
+def test_windows_of_items(size):
+    texts = ["a b c d e", "", None, "b", "a b c", "c c c c", " ".join("abcdefghijkl")]
+    w = decontaminate.item_windows(list(range(len(texts))), texts, size)
+    got = [(w.items[o], [int(x) for x in w.terms[w.words[s : s + n]]]) for o, s, n in zip(w.owners, w.starts, w.sizes)]
+    name = {t: int(words(pa.array([t]), BY_SIGN).hash[0]) for t in "abcdefghijkl"}
+    split = [(i, (t or "").split()) for i, t in enumerate(texts)]
+    assert got == [(i, [name[x] for x in t[s : s + size]]) for i, t in split if t for s in range(max(len(t) - size, 0) + 1)]
