@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ethospark.functions.random import normal_of, row_hash, uniform, uniform_of
-from ethospark.functions.vocab import BEHAVIOURS, class_frame
+from ethospark.functions.vocab import BEHAVIOURS, N_FEATURES, class_frame
 from ethospark.operators.scan import dense_rank_index, repeat_rows
 from ethospark.operators.selection import with_first
 
@@ -208,12 +208,15 @@ def jitter_features(feats: DataFrame, seed: int = 42, noise: float = 0.05, scale
     sd = F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + (x - F.col("_m")) * (x - F.col("_m"))) / n)
     factor = F.lit(1.0 - scale) + F.lit(2 * scale) * uniform_of(h, stream=99)
     c = c.withColumn("_sd", sd).withColumn("_f", factor)
-    noisy = F.transform(
-        v,
-        lambda x, i: (x + F.lit(noise) * F.col("_sd") * normal_of(h, i, stream=1)) * F.col("_f")
-        + F.when(i < 12, F.lit(position_sd) * normal_of(h, i, stream=2)).otherwise(F.lit(0.0)),
-    )
-    return c.withColumn(col, noisy).drop("_m", "_sd", "_f", "_h", "copy")
+
+    def noisy(x: F.Column, i: F.Column) -> F.Column:
+        moved = (x + F.lit(noise) * F.col("_sd") * normal_of(h, i, stream=1)) * F.col("_f")
+        return moved + F.when(i < 12, F.lit(position_sd) * normal_of(h, i, stream=2)).otherwise(F.lit(0.0))
+
+    # written out slot by slot, vectors of the usual length are many times faster than by a function over the array
+    slots = F.array(*[noisy(F.get(v, F.lit(i)), F.lit(i)) for i in range(N_FEATURES)])
+    jittered = F.when(n == N_FEATURES, slots).otherwise(F.transform(v, noisy))
+    return c.withColumn(col, jittered).drop("_m", "_sd", "_f", "_h", "copy")
 
 
 VOCAB = BEHAVIOURS

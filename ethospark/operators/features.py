@@ -27,37 +27,38 @@ KIN_NAMES = [
 ]
 
 
-def _with_stats(df: DataFrame, values: str, names: list[str]) -> DataFrame:
-    """Add mean, sample std, max, min and median of the non-null elements of
-    the array column ``values`` as ``names`` (0 when there are too few).
+def _with_stats(df: DataFrame, values: list[str], names: list[str]) -> DataFrame:
+    """Add mean, sample std, max, min and median of the non-null columns
+    ``values`` as ``names`` (0 when there are too few), and drop ``values``.
 
-    Each intermediate is its own projection, so the array is filtered,
-    summed and sorted once per row rather than once per use.
+    Each intermediate is its own projection, so it is computed once per row
+    rather than once per use.
     """
     zero = F.lit(0.0)
-    df = df.withColumn("_v", F.filter(F.col(values), lambda v: v.isNotNull()))
-    df = df.withColumn("_n", F.size("_v")).withColumn("_srt", F.array_sort("_v")).withColumn(
-        "_mean", F.aggregate("_v", zero, lambda acc, v: acc + v) / F.col("_n")
-    )
-    df = df.withColumn(
-        "_sq", F.aggregate("_v", zero, lambda acc, v: acc + (v - F.col("_mean")) * (v - F.col("_mean")))
-    )
+    df = df.withColumns({
+        "_n": sum((F.col(v).isNotNull().cast("int") for v in values), F.lit(0)),
+        "_sum": sum((F.coalesce(v, zero) for v in values), zero),
+        "_srt": F.sort_array(F.array(*values)),  # nulls come first
+    })
     n = F.col("_n")
-    half = (n / 2).cast("int")
-    median = F.when(n % 2 == 1, F.element_at("_srt", half + 1)).otherwise(
-        (F.element_at("_srt", F.greatest(half, F.lit(1))) + F.element_at("_srt", half + 1)) / 2
-    )
+    df = df.withColumn("_mean", F.when(n > 0, F.col("_sum") / n))
+    df = df.withColumn("_sq", sum((F.coalesce((F.col(v) - F.col("_mean")) * (F.col(v) - F.col("_mean")), zero) for v in values), zero))
+    first = F.lit(len(values)) - n
+
+    def ranked(i: F.Column) -> F.Column:
+        return F.get("_srt", (first + i).cast("int"))
+
+    half = F.floor(n / 2)
+    median = F.when(n % 2 == 1, ranked(half)).otherwise((ranked(half - 1) + ranked(half)) / 2)
     has = n > 0
     stats = [
         F.when(has, F.col("_mean")).otherwise(zero),
         F.when(n > 1, F.sqrt(F.col("_sq") / (n - 1))).otherwise(zero),
-        F.when(has, F.element_at("_srt", -1)).otherwise(zero),
-        F.when(has, F.element_at("_srt", 1)).otherwise(zero),
+        F.when(has, ranked(n - 1)).otherwise(zero),
+        F.when(has, ranked(F.lit(0))).otherwise(zero),
         F.when(has, median).otherwise(zero),
     ]
-    for name, stat in zip(names, stats):
-        df = df.withColumn(name, stat)
-    return df.drop("_v", "_n", "_srt", "_mean", "_sq")
+    return df.withColumns(dict(zip(names, stats))).drop(*values, "_n", "_sum", "_srt", "_mean", "_sq")
 
 
 def kinematic_features(tracks: DataFrame) -> DataFrame:
@@ -80,30 +81,19 @@ def kinematic_features(tracks: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("video_id", "mouse_id", "_chunk").orderBy("pos")
 
-    def shifted(c: str, k: int) -> F.Column:
-        if k < 0:
-            return F.lag(c, -k).over(w)
-        if k > 0:
-            return F.lead(c, k).over(w)
-        return F.col(c)
-
-    offsets = range(-HALO, HALO + 1)
-    pts = spread.select(
+    # the way from the row before; the window of a row holds the ten between rows i-5 and i+5
+    dx, dy = F.col("x") - F.lag("x").over(w), F.col("y") - F.lag("y").over(w)
+    moved = spread.select("*", dx.alias("_dx"), dy.alias("_dy")).withColumn(
+        "_moved", F.sqrt(F.col("_dx") ** 2 + F.col("_dy") ** 2))
+    speed = [f"_speed{i}" for i in range(2 * HALO)]
+    accel = [f"_accel{i}" for i in range(2 * HALO - 1)]
+    pts = moved.select(
         "video_id", "mouse_id", "frame", "x", "y", "_core",
-        *[shifted("x", k).alias(f"_x{i}") for i, k in enumerate(offsets)],
-        *[shifted("y", k).alias(f"_y{i}") for i, k in enumerate(offsets)],
-    ).where("_core")
-    speeds = [
-        F.sqrt((F.col(f"_x{i + 1}") - F.col(f"_x{i}")) ** 2 + (F.col(f"_y{i + 1}") - F.col(f"_y{i}")) ** 2)
-        for i in range(2 * HALO)
-    ]
-    pts = pts.select("video_id", "mouse_id", "frame", "x", "y", F.array(*speeds).alias("_speed"))
-    pts = pts.withColumn(
-        "_accel",
-        F.zip_with(F.slice("_speed", 2, 2 * HALO - 1), F.slice("_speed", 1, 2 * HALO - 1), lambda a, b: a - b),
-    )
-    pts = _with_stats(pts, "_speed", KIN_NAMES[:5])
-    pts = _with_stats(pts, "_accel", KIN_NAMES[5:])
+        *[F.lead("_moved", i - HALO + 1).over(w).alias(name) for i, name in enumerate(speed)],
+    ).where("_core").drop("_core")
+    pts = pts.withColumns({name: F.col(after) - F.col(before) for name, before, after in zip(accel, speed, speed[1:])})
+    pts = _with_stats(pts, speed, KIN_NAMES[:5])
+    pts = _with_stats(pts, accel, KIN_NAMES[5:])
     return pts.select("video_id", "mouse_id", "frame", "x", "y", *KIN_NAMES)
 
 

@@ -30,13 +30,10 @@ def body_center(pose: DataFrame) -> DataFrame:
     """
     part = F.col("bodypart")
     priority = F.when(part == "body_center", 0).when(part.isin("nose", "neck"), 1).otherwise(2)
-    chosen = pose.groupBy("video_id", "mouse_id", "frame").agg(
-        F.min_by(F.struct("x", "y", "bodypart"), F.struct(priority, F.col("ord"))).alias("c")
-    )
-    return chosen.select(
-        "video_id", "mouse_id", "frame",
-        F.col("c.x").alias("x"), F.col("c.y").alias("y"), F.col("c.bodypart").alias("source_part"),
-    )
+    # one number to order by, and one aggregate per column: so numbers alone are grouped without a sort
+    place = priority.cast("bigint") * F.lit(2**60) + F.coalesce("ord", F.lit(-1))
+    return pose.groupBy("video_id", "mouse_id", "frame").agg(
+        F.min_by("x", place).alias("x"), F.min_by("y", place).alias("y"), F.min_by("bodypart", place).alias("source_part"))
 
 
 def fill_gaps(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:

@@ -119,3 +119,11 @@ def test_kinematics_match_slice_definition(spark):
         assert kin[i]["speed_std"] == pytest.approx(std)
         assert kin[i]["accel_median"] == pytest.approx(med)
         assert kin[i]["accel_max"] == pytest.approx(max(ac))
+
+
+def test_centres_are_grouped_without_a_sort(spark):
+    rows = [(1, 0, 1, "nose", 3.0, 3.0, 0), (1, 0, 1, "body_center", 4.0, 5.0, 1)]
+    centres = P.body_center(pose(spark, rows)).drop("source_part")
+    plan = centres._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert [tuple(r) for r in centres.collect()] == [(1, 1, 0, 4.0, 5.0)]
