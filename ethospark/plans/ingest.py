@@ -101,7 +101,9 @@ def import_label_files(spark: SparkSession, path: str, out_dir: str | None = Non
     own = [c for c in raw.columns if c not in T.LEGACY_RAW_COLUMNS + ["file", "file_mtime", "fields", "recognised"]]
     valid = F.col("recognised") & T.legacy_row_valid()
     rows = raw.select("file", *own, *T.legacy_label_columns(valid), F.when(~valid, F.col("fields")).alias("fields"), valid.alias("valid"))
-    stored = write_and_read_parquet(rows, f"{out_dir}/frame_labels", ["valid"])
+    # every task writes what it read: gathered by ``valid``, nearly all rows would meet in one task
+    rows.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/frame_labels")
+    stored = spark.read.schema(rows.schema).parquet(f"{out_dir}/frame_labels").select(*rows.columns)
     counts = stored.groupBy("file").agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("valid").alias("rows_valid"))
     write_json(counts, f"{out_dir}/frame_labels_report")
     return stored.where("valid").drop("fields", "valid")

@@ -63,6 +63,7 @@ def read_label_files(spark: SparkSession, path: str, folders: str = "") -> DataF
     known = F.lit(True)
     for name in LABEL_NAMES:
         known = known & F.col(f"places.{name}").isNotNull()
-    return fields.join(headers, "file", "left").select(
+    # one short row per file; so the files' own rows are not shuffled
+    return fields.join(F.broadcast(headers), "file", "left").select(
         "file", "file_mtime", *own, "fields", F.coalesce(known, F.lit(False)).alias("recognised"),
         *[F.try_element_at("fields", F.col(f"places.{name}")).alias(name) for name in LABEL_NAMES])

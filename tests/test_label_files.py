@@ -45,3 +45,12 @@ def test_bad_rows_are_set_aside_and_counted(spark, scratch):
     report = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/out/frame_labels_report").collect()]
     assert {Path(r["file"]).name: (r["rows_read"], r["rows_valid"]) for r in report} == {
         "mixed.csv": (4, 1), "no_target.csv": (1, 0), "preferred.csv": (2, 2)}
+
+
+def test_rows_of_all_files_do_not_meet_in_one_task(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(4):
+        (tmp_path / "in" / f"{i}.csv").write_text(f"video,frame,agent,target,label\n{i},1,1,2,chase\n")
+    found = import_label_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(r["video_id"] for r in found.collect()) == [0, 1, 2, 3]
+    assert len(list((tmp_path / "out" / "frame_labels" / "valid=true").glob("*.parquet"))) > 1
