@@ -44,11 +44,14 @@ def ingest_pose_stream(spark: SparkSession, source: str, out_dir: str,
     video), others to ``out_dir/pose_quarantine``.  Both are file sinks
     whose commit logs, with the checkpoints under ``out_dir/_checkpoints``,
     make a restarted run skip what was committed and redo what was not.
+
+    A task sorts its rows by video to write them, so rows are first dealt into parts of
+    Spark's advisory size: its memory then does not follow the size of a file or video.
     """
     rows = _positioned(read_stream(spark, source, RAW_POSE_SCHEMA, max_files_per_trigger))
     part_ok = F.coalesce(is_body_part(F.col("bodypart")), F.lit(False))
     kept = (
-        rows.where(part_ok).writeStream.format("parquet")
+        rows.where(part_ok).hint("rebalance", "video_id").writeStream.format("parquet")
         .option("path", f"{out_dir}/pose")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/pose")
         .partitionBy("video_id")

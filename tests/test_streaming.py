@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from ethospark.operators.bouts import frames_to_bouts, split_long_bouts
 from ethospark.operators.profile import tracking_profile
 from ethospark.operators.scores import decide_actions, ensemble_scores, softmax_scores
@@ -44,6 +46,22 @@ def test_pose_ingest_resumes(spark, small_dir, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_pose_ingest_deals_a_large_file_to_many_tasks(spark, scratch):
+    rows = spark.range(400_000).selectExpr(
+        "id % 20 AS video_id", "id AS video_frame", "1 AS mouse_id", "'nose' AS bodypart", "rand(1) AS x", "rand(2) AS y")
+    rows.coalesce(1).write.parquet(f"{scratch}/src")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        SP.ingest_pose_stream(spark, f"{scratch}/src", f"{scratch}/out")
+    finally:
+        spark.conf.unset(size)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    per_task = [r["count"] for r in spark.read.parquet(f"{scratch}/out/pose").groupBy(task).count().collect()]
+    assert sum(per_task) == 400_000
+    assert max(per_task) < 200_000
+
+
 def test_profile_counts_each_row_once(spark, small_dir, scratch):
     raw = spark.read.parquet(f"{small_dir}/tracking.parquet")
     src = f"{scratch}/src"
