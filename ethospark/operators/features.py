@@ -32,21 +32,20 @@ def _with_stats(df: DataFrame, values: list[str], names: list[str]) -> DataFrame
     ``values`` as ``names`` (0 when there are too few), and drop ``values``.
 
     Each intermediate is its own projection, so it is computed once per row
-    rather than once per use.
+    rather than once per use.  Dropping nulls by ``array_compact`` also keeps the code that
+    Spark generates short: the JVM never compiles methods over 8000 bytes.
     """
     zero = F.lit(0.0)
     df = df.withColumns({
-        "_n": sum((F.col(v).isNotNull().cast("int") for v in values), F.lit(0)),
         "_sum": sum((F.coalesce(v, zero) for v in values), zero),
-        "_srt": F.sort_array(F.array(*values)),  # nulls come first
-    })
+        "_srt": F.sort_array(F.array_compact(F.array(*values))),
+    }).withColumn("_n", F.size("_srt"))
     n = F.col("_n")
     df = df.withColumn("_mean", F.when(n > 0, F.col("_sum") / n))
     df = df.withColumn("_sq", sum((F.coalesce((F.col(v) - F.col("_mean")) * (F.col(v) - F.col("_mean")), zero) for v in values), zero))
-    first = F.lit(len(values)) - n
 
     def ranked(i: F.Column) -> F.Column:
-        return F.get("_srt", (first + i).cast("int"))
+        return F.get("_srt", i.cast("int"))
 
     half = F.floor(n / 2)
     median = F.when(n % 2 == 1, ranked(half)).otherwise((ranked(half - 1) + ranked(half)) / 2)

@@ -127,3 +127,16 @@ def test_centres_are_grouped_without_a_sort(spark):
     plan = centres._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
     assert [tuple(r) for r in centres.collect()] == [(1, 1, 0, 4.0, 5.0)]
+
+
+def test_code_of_kinematics_is_short_enough_to_be_compiled(spark):
+    """The JVM interprets methods over 8000 bytes, which takes several times as long."""
+    tracks = spark.createDataFrame([(1, 1, 0, 0.0, 0.0)], "video_id bigint, mouse_id int, frame bigint, x double, y double")
+    adaptive = "spark.sql.adaptive.enabled"
+    spark.conf.set(adaptive, "false")  # a plan that adapts generates its code only as it runs
+    try:
+        stages = FT.kinematic_features(tracks)._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.unset(adaptive)
+    assert stages.length() > 0
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.length())) < 8000
