@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ethospark.operators import models as M
 from ethospark.operators.scores import decide_actions, ensemble_scores, fit_temperature, softmax_scores
+from ethospark.plans.io import write_json
+from ethospark.plans.models import WEIGHTS, score_candidates
 
 SCHEMA = "video_id bigint, frame bigint, agent_id int, target_id int, class_id int, features array<double>"
 
@@ -40,6 +44,26 @@ def test_beats_majority_and_survives_save_load(spark, scratch):
         assert all(len(r["probs"]) == 8 and sum(r["probs"]) == pytest.approx(1.0) for r in after)
 
 
+def test_all_models_score_a_row_in_one_pass(spark, scratch):
+    train, keep = separable(spark).withColumn("weight", F.lit(1.0)), ["frame", "class_id"]
+    paths = {name: f"{scratch}/models/{name}" for name in ("logistic", "forest")}
+    for name, path in paths.items():
+        M.save(M.fit(M.default_estimators()[name], train), path)
+    shares = [2.0, 0.5, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0]
+    write_json(spark.createDataFrame(list(enumerate(shares)), "class_id int, weight double"), f"{scratch}/models/{WEIGHTS}")
+    train.write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    scored = score_candidates(rows, paths, keep)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    got = {(r["model"], r["frame"]): r["logits"] for r in scored.collect()}
+    assert len(got) == 2 * rows.count()
+    for name, path in paths.items():
+        for r in M.load(path).transform(M.vectorised(rows)).select("frame", "probability").collect():
+            parts = [p / w for p, w in zip([*r["probability"], *[0.0] * 5], shares)]
+            expected = [math.log(max(p / sum(parts), M.MIN_PROB)) for p in parts]
+            assert got[name, r["frame"]] == pytest.approx(expected)
+
+
 FS = ("score_id bigint, model string, video_id bigint, video_frame bigint, agent_id int, target_id int, "
       "logits array<float>, label int, split string")
 
